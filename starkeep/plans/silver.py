@@ -36,13 +36,17 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_silver(read_sales(spark, data_dir), f"{work_dir(spark, 'silver')}/silver")
 
 
-# Silver in SQL, as a common table expression over the ``car_sales`` view.
-SILVER_CTE_SQL = """silver AS (
+def silver_cte(rows: str = "car_sales") -> str:
+    """Silver in SQL, as a common table expression named ``silver`` over ``rows``."""
+    return f"""silver AS (
   SELECT Branch_ID, Dealer_ID, Model_ID, Revenue, Units_Sold, Date_ID, Day, Month, Year,
          BranchName, DealerName, Product_Name,
          split_part(Model_ID, '-', 1) AS Model_Category,
          CAST(Revenue AS DOUBLE) / NULLIF(CAST(Units_Sold AS DOUBLE), 0) AS Revenue_Per_Unit
-  FROM car_sales
+  FROM {rows}
 )"""
 
+
+SILVER_CTE_SQL = silver_cte()
+
 BUILD_SILVER_SQL = f"WITH {SILVER_CTE_SQL} SELECT * FROM silver"

@@ -18,17 +18,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starkeep.operators.ranges import collect_high_water_mark, high_water_mark, range_filter
-from starkeep.plans.dimensions import load_dimensions, stored_mark
+from starkeep.plans.dimensions import load_dimension, stored_mark
 from starkeep.plans.facts import FACT_NAME, load_fact
-from starkeep.plans.silver import silver_cte, silver_frame, write_silver
+from starkeep.plans.silver import silver_cte, write_silver
 from starkeep.plans.warehouse import Warehouse
 from starkeep.schema import BUSINESS_KEYS, DIMENSIONS, MARK_COLUMN, SOURCE_COLUMNS, SOURCE_SCHEMA, WATER_MARK_SCHEMA
 from starkeep.sources.parquet import batch_path, parquet_batch_sink
 from starkeep.sources.tables import empty_like, read_sales, read_water_mark
 
 MARK_TABLE = "water_mark"
+PROGRESS_TABLE = "load_progress"
+PROGRESS_SCHEMA = StructType([StructField("stage", StringType(), False), StructField("through", StringType(), True)])
+
+# Marker for a stage that never completed (distinct from "complete through no mark").
+_NEVER = object()
 
 
 class StoppedBeforeMark(RuntimeError):
@@ -96,44 +102,75 @@ def rebuild_silver(wh: Warehouse) -> DataFrame:
     return write_silver(wh.bronze(), wh.silver_path)
 
 
-def run_silver(wh: Warehouse, source: DataFrame) -> Extraction:
+class StoppedAtStep(RuntimeError):
+    """Raised when a run is told to stop right after one of its steps."""
+
+
+def _stop(stop_at: str | None, step: str) -> None:
+    if stop_at == step:
+        raise StoppedAtStep(f"run stopped after step {step!r}")
+
+
+def read_progress(wh: Warehouse) -> dict[str, str | None]:
+    """How far each downstream layer has processed: stage -> mark it is complete through."""
+    return {r["stage"]: r["through"] for r in wh.read(PROGRESS_TABLE, PROGRESS_SCHEMA).collect()}
+
+
+def write_progress(wh: Warehouse, stage: str, through: str | None) -> None:
+    """Record that ``stage`` is complete through the mark ``through``."""
+    progress = read_progress(wh)
+    progress[stage] = through
+    rows = sorted(progress.items())
+    wh.publish(wh.spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1), PROGRESS_TABLE)
+
+
+def run_silver(wh: Warehouse, source: DataFrame, stop_at: str | None = None) -> Extraction:
     """The scheduled job: extract, advance the mark, then rebuild silver.
 
-    With nothing new extracted and silver already present, silver is left as it is.
+    Silver is rebuilt when the run copied rows or when silver is not yet
+    complete through the current mark (a previous run stopped before it).
+    ``stop_at`` names a step ("bronze", "mark", "silver") after which to stop.
     """
-    extraction = incremental_extract(wh, source)
-    if extraction.rows > 0 or not _exists(wh.spark, wh.silver_path):
+    extraction = incremental_extract(wh, source, stop_before_mark=stop_at == "bronze")
+    _stop(stop_at, "mark")
+    progress = read_progress(wh)
+    if extraction.rows > 0 or progress.get("silver", _NEVER) != extraction.mark:
         rebuild_silver(wh)
+        write_progress(wh, "silver", extraction.mark)
+    _stop(stop_at, "silver")
     return extraction
 
 
-def run_gold(wh: Warehouse, batch_silver: DataFrame) -> None:
-    """Load the dimensions, then merge the fact, from the silver rows of new batches."""
-    load_dimensions(wh, batch_silver)
-    load_fact(wh, batch_silver)
+def run_gold(wh: Warehouse, silver_rows: DataFrame, stop_at: str | None = None) -> None:
+    """Load the four dimensions, then merge the fact, from ``silver_rows``."""
+    for spec in DIMENSIONS:
+        load_dimension(wh, silver_rows, spec)
+        _stop(stop_at, spec.name)
+    load_fact(wh, silver_rows)
+    _stop(stop_at, FACT_NAME)
 
 
-def run_all(wh: Warehouse, source: DataFrame) -> Extraction:
-    """Extraction, silver and gold in one run.
+def run_all(wh: Warehouse, source: DataFrame, stop_at: str | None = None) -> Extraction:
+    """Extraction, silver and gold in one run; safe to rerun after a stop at any step.
 
-    Gold reads only the new batch: its ``Date_ID`` values all lie above every
-    earlier batch's, so no dimension choice or fact key of earlier batches can
-    change, and a run's cost follows the batch, not the whole history.
+    Gold reads only the silver rows above the mark that gold is complete
+    through: new batches' ``Date_ID`` values lie above every earlier batch's,
+    so no earlier dimension choice or fact key can change, and a run's cost
+    follows its batch, not the whole history. Dimension and fact loads are
+    idempotent, so a rerun after a stop mid-gold repeats them harmlessly.
     """
-    extraction = run_silver(wh, source)
-    if extraction.rows > 0 or not wh.exists(FACT_NAME):
-        run_gold(wh, silver_frame(batch_rows(wh, extraction)))
+    extraction = run_silver(wh, source, stop_at)
+    progress = read_progress(wh)
+    done = progress.get("gold", _NEVER)
+    if done != extraction.mark:
+        rows = wh.spark.read.parquet(wh.silver_path)
+        if done is not _NEVER and done is not None:
+            rows = range_filter(rows, MARK_COLUMN, done, None)
+        run_gold(wh, rows, stop_at)
+        write_progress(wh, "gold", extraction.mark)
     return extraction
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def fact_by_business_keys(wh: Warehouse) -> DataFrame:
     """The stored fact with each surrogate key replaced by the business id it stands for."""
     spark = wh.spark
@@ -223,7 +260,7 @@ def idempotent_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.scratch(spark, "rerun")
     sales = read_sales(spark, data_dir)
     run_all(wh, sales)
-    tables = [MARK_TABLE, FACT_NAME, *[d.name for d in DIMENSIONS]]
+    tables = [MARK_TABLE, PROGRESS_TABLE, FACT_NAME, *[d.name for d in DIMENSIONS]]
     before = {t: wh.location(t) for t in tables}
     second = run_all(wh, sales)
     after = {t: wh.location(t) for t in tables}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starkeep.functions.sales import model_category, revenue_per_unit
 from starkeep.schema import SOURCE_COLUMNS
@@ -50,3 +51,19 @@ def silver_cte(rows: str = "car_sales") -> str:
 SILVER_CTE_SQL = silver_cte()
 
 BUILD_SILVER_SQL = f"WITH {SILVER_CTE_SQL} SELECT * FROM silver"
+
+
+def parquet_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write silver to a folder, then overwrite the folder with the 2024 rows only.
+
+    The second result is computed from the source table, not from the folder,
+    so overwriting the folder it replaces is safe.
+    """
+    folder = f"{work_dir(spark, 'overwrite')}/silver"
+    silver = sales_silver(spark, data_dir)
+    parquet_overwrite(silver, folder)
+    parquet_overwrite(silver.where(F.col("Year") == 2024), folder)
+    return spark.read.parquet(folder)
+
+
+PARQUET_OVERWRITE_SQL = f"WITH {SILVER_CTE_SQL} SELECT * FROM silver WHERE Year = 2024"

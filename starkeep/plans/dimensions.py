@@ -58,14 +58,16 @@ def incoming_with_keys(
 
 def merge_dimension(stored: DataFrame, silver: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The stored dimension after a type-1 load of ``silver``'s members."""
-    return _merge(stored.select(*spec.columns), materialize(dimension_members(silver, spec)), spec)[0]
+    return _merge(stored.select(*spec.columns), materialize(dimension_members(silver, spec)), spec, False)[0]
 
 
-def _merge(stored: DataFrame, members: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, bool]:
+def _merge(
+    stored: DataFrame, members: DataFrame, spec: DimensionSpec, detect_changes: bool = True
+) -> tuple[DataFrame, bool]:
     existing, keyed = incoming_with_keys(stored, members, spec)
     source = m.union_members(existing, keyed)
     merged = scd1_upsert(stored, source, spec.business_key, check_unique=False)
-    return merged, _changes(stored, existing, keyed, spec)
+    return merged, (_changes(stored, existing, keyed, spec) if detect_changes else True)
 
 
 def _changes(stored: DataFrame, existing: DataFrame, keyed: DataFrame, spec: DimensionSpec) -> bool:
@@ -88,8 +90,9 @@ def build_dimension(silver: DataFrame, spec: DimensionSpec) -> DataFrame:
 def load_dimension(wh: Warehouse, silver: DataFrame, spec: DimensionSpec) -> bool:
     """Load ``silver``'s members into the warehouse's dimension; True if it changed."""
     stored = wh.read(spec.name, dimension_schema(spec))
-    merged, changed = _merge(stored, materialize(dimension_members(silver, spec)), spec)
-    if changed or not wh.exists(spec.name):
+    first_load = not wh.exists(spec.name)
+    merged, changed = _merge(stored, materialize(dimension_members(silver, spec)), spec, not first_load)
+    if changed:
         wh.publish(merged, spec.name)
         return True
     return False

@@ -81,7 +81,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Reliably checkpoint ``df`` so later actions see exactly the same rows.
 
     Used where a plan holds non-deterministic parts (sampled range bounds,
-    partition ids, row positions) that must not be recomputed differently.
+    partition ids, row positions) that must not be recomputed differently, and
+    where one result feeds several later actions. The checkpoint files live in
+    the session's checkpoint folder, so they survive the loss of executors;
+    writing them is one job.
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -23,10 +23,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starkeep.operators.ranges import collect_high_water_mark, high_water_mark, range_filter
 from starkeep.plans.dimensions import load_dimension, stored_mark
 from starkeep.plans.facts import FACT_NAME, load_fact
-from starkeep.plans.silver import silver_cte, write_silver
+from starkeep.plans.silver import silver_cte, silver_frame
 from starkeep.plans.warehouse import Warehouse
 from starkeep.schema import BUSINESS_KEYS, DIMENSIONS, MARK_COLUMN, SOURCE_COLUMNS, SOURCE_SCHEMA, WATER_MARK_SCHEMA
-from starkeep.sources.parquet import batch_path, parquet_batch_sink
+from starkeep.sources.parquet import BATCH_PARTITION, batch_path, parquet_batch_sink, parquet_overwrite
 from starkeep.sources.tables import empty_like, read_sales, read_water_mark
 
 MARK_TABLE = "water_mark"
@@ -97,9 +97,16 @@ def batch_rows(wh: Warehouse, extraction: Extraction) -> DataFrame:
     return wh.spark.read.parquet(extraction.batch).select(*SOURCE_COLUMNS)
 
 
-def rebuild_silver(wh: Warehouse) -> DataFrame:
-    """Overwrite silver from all bronze batches."""
-    return write_silver(wh.bronze(), wh.silver_path)
+def rebuild_silver(wh: Warehouse) -> None:
+    """Overwrite silver from all bronze batches, partitioned by batch like bronze."""
+    rows = silver_frame(wh.bronze(with_batch=True), extra=(BATCH_PARTITION,))
+    parquet_overwrite(rows, wh.silver_path, [BATCH_PARTITION])
+
+
+def add_silver_batch(wh: Warehouse, extraction: Extraction) -> None:
+    """Write silver for one new batch only, replacing that batch's partition if present."""
+    target = batch_path(wh.silver_path, extraction.lower)
+    parquet_overwrite(silver_frame(batch_rows(wh, extraction)), target)
 
 
 class StoppedAtStep(RuntimeError):
@@ -127,15 +134,21 @@ def write_progress(wh: Warehouse, stage: str, through: str | None) -> None:
 def run_silver(wh: Warehouse, source: DataFrame, stop_at: str | None = None) -> Extraction:
     """The scheduled job: extract, advance the mark, then rebuild silver.
 
-    Silver is rebuilt when the run copied rows or when silver is not yet
-    complete through the current mark (a previous run stopped before it).
-    ``stop_at`` names a step ("bronze", "mark", "silver") after which to stop.
+    When silver is complete through the run's lower bound, only the new
+    batch's silver partition is written, so a run's cost follows its batch;
+    in any other state (first run, or a previous run stopped before silver)
+    silver is rebuilt from all of bronze. Either way silver ends equal to
+    bronze plus the derived columns. ``stop_at`` names a step ("bronze",
+    "mark", "silver") after which to stop.
     """
     extraction = incremental_extract(wh, source, stop_before_mark=stop_at == "bronze")
     _stop(stop_at, "mark")
-    progress = read_progress(wh)
-    if extraction.rows > 0 or progress.get("silver", _NEVER) != extraction.mark:
-        rebuild_silver(wh)
+    done = read_progress(wh).get("silver", _NEVER)
+    if done != extraction.mark:
+        if extraction.rows > 0 and done is not _NEVER and done == extraction.lower:
+            add_silver_batch(wh, extraction)
+        else:
+            rebuild_silver(wh)
         write_progress(wh, "silver", extraction.mark)
     _stop(stop_at, "silver")
     return extraction
@@ -163,7 +176,7 @@ def run_all(wh: Warehouse, source: DataFrame, stop_at: str | None = None) -> Ext
     progress = read_progress(wh)
     done = progress.get("gold", _NEVER)
     if done != extraction.mark:
-        rows = wh.spark.read.parquet(wh.silver_path)
+        rows = wh.silver()
         if done is not _NEVER and done is not None:
             rows = range_filter(rows, MARK_COLUMN, done, None)
         run_gold(wh, rows, stop_at)
@@ -245,7 +258,7 @@ def end_to_end_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled job from the stored mark: extract, advance the mark, rebuild silver."""
     wh = _warehouse_with_mark(spark, data_dir, "e2e-silver")
     run_silver(wh, read_sales(spark, data_dir))
-    return spark.read.parquet(wh.silver_path)
+    return wh.silver()
 
 
 def end_to_end_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +284,7 @@ def idempotent_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     row = (
         second.rows,
         read_mark(wh),
-        spark.read.parquet(wh.silver_path).count(),
+        wh.silver().count(),
         spark.table(wh.table(FACT_NAME)).count(),
         sum(counts),
     )

@@ -12,12 +12,13 @@ from starkeep.sources.parquet import parquet_overwrite
 from starkeep.sources.tables import read_sales
 
 
-def silver_frame(rows: DataFrame) -> DataFrame:
-    """Silver columns for source rows: no filtering or deduplication."""
+def silver_frame(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Silver columns for source rows (plus ``extra`` columns): no filtering or deduplication."""
     return rows.select(
         *SOURCE_COLUMNS,
         model_category("Model_ID").alias("Model_Category"),
         revenue_per_unit("Revenue", "Units_Sold").alias("Revenue_Per_Unit"),
+        *extra,
     )
 
 

@@ -3,7 +3,7 @@
 A warehouse is a root folder on shared storage plus a catalog schema:
 
 * ``<root>/bronze/batch=<name>/`` -- one Snappy Parquet folder per extracted batch;
-* ``<root>/silver/``              -- silver, rebuilt from all of bronze;
+* ``<root>/silver/batch=<name>/`` -- silver, partitioned like bronze;
 * ``<schema>.water_mark``        -- the one-row extraction bookmark;
 * ``<schema>.dim_*``, ``<schema>.fact_sales`` -- the star schema.
 
@@ -18,9 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starkeep.schema import SOURCE_SCHEMA
+from starkeep.schema import SILVER_SCHEMA, SOURCE_SCHEMA
 from starkeep.session import work_dir
-from starkeep.sources.parquet import INITIAL_BATCH, BATCH_PARTITION, read_bronze
+from starkeep.sources.parquet import BATCH_PARTITION, INITIAL_BATCH, read_batches
 from starkeep.sources.tables import create_database, publish_table, table_location, table_or_empty
 
 
@@ -82,5 +82,10 @@ class Warehouse:
         except Exception:
             self.spark.createDataFrame([], SOURCE_SCHEMA).write.mode("overwrite").parquet(initial)
 
-    def bronze(self) -> DataFrame:
-        return read_bronze(self.spark, self.bronze_path, [f.name for f in SOURCE_SCHEMA.fields])
+    def bronze(self, with_batch: bool = False) -> DataFrame:
+        """All bronze rows (with the batch partition column if asked for)."""
+        return read_batches(self.spark, self.bronze_path, SOURCE_SCHEMA, with_batch)
+
+    def silver(self) -> DataFrame:
+        """All silver rows."""
+        return read_batches(self.spark, self.silver_path, SILVER_SCHEMA)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    DoubleType,
     LongType,
     ShortType,
     StringType,
@@ -72,6 +73,11 @@ MARK_COLUMN = "Date_ID"
 
 SILVER_COLUMNS = SOURCE_COLUMNS + ["Model_Category", "Revenue_Per_Unit"]
 
+SILVER_SCHEMA = StructType(
+    SOURCE_SCHEMA.fields
+    + [StructField("Model_Category", StringType(), True), StructField("Revenue_Per_Unit", DoubleType(), True)]
+)
+
 MEASURES = ["Revenue", "Units_Sold"]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 BATCH_PARTITION = "batch"
 INITIAL_BATCH = "initial"
@@ -56,6 +57,12 @@ def parquet_batch_sink(df: DataFrame, bronze_path: str, lower_bound: str | None)
     return target
 
 
-def read_bronze(spark: SparkSession, bronze_path: str, columns: list[str]) -> DataFrame:
-    """All bronze batches as one relation with ``columns`` (the batch column is dropped)."""
-    return spark.read.option("basePath", bronze_path).parquet(bronze_path).select(*columns)
+def read_batches(spark: SparkSession, path: str, schema: StructType, with_batch: bool = False) -> DataFrame:
+    """All batch folders under ``path`` as one relation of ``schema``.
+
+    The schema is given, so an empty layer reads as zero rows; the batch
+    partition column is kept only when asked for.
+    """
+    full = StructType(schema.fields + [StructField(BATCH_PARTITION, StringType(), True)])
+    df = spark.read.schema(full).option("basePath", path).parquet(path)
+    return df if with_batch else df.drop(BATCH_PARTITION)

@@ -71,7 +71,7 @@ def test_two_batch_golden(spark):
     assert (second.lower, second.rows, second.mark) == ("DT00002", 4, "DT00004")
     third = inc.run_all(wh, both)
     assert (third.rows, third.mark) == (0, "DT00004")
-    assert spark.read.parquet(wh.silver_path).count() == 7
+    assert wh.silver().count() == 7
 
     assert _table(spark, wh, "dim_model", "Model_Dim_Key") == [
         ("Alp-M1", "Alp", 1), ("Bet-M2", "Bet", 2), ("Aar-M3-X", "Aar", 3), ("NOHYPHEN", "NOHYPHEN", 4)]
@@ -93,7 +93,7 @@ def test_two_batch_golden(spark):
         (300, 3, 100.0, 2, None, 2, 4),
         (600, 5, 120.0, 4, 3, 1, 4),
     ]
-    report = [tuple(r) for r in reports.units_report(spark.read.parquet(wh.silver_path)).collect()]
+    report = [tuple(r) for r in reports.units_report(wh.silver()).collect()]
     assert report[:2] == [(2021, "North", 4), (2021, "South", 3)]
     assert set(report[2:]) == {(2022, "East", 5), (2022, None, 3), (2022, "Bayside", 0)}
     assert report[-1] == (2022, "Bayside", 0)
@@ -115,3 +115,15 @@ def test_empty_source_is_a_no_op(spark):
     result = inc.incremental_extract(wh, spark.createDataFrame([], SALES_TABLE_SCHEMA))
     assert (result.rows, result.mark, result.batch) == (0, None, None)
     assert wh.bronze().count() == 0
+
+
+def test_empty_first_run_then_rows(spark):
+    wh = Warehouse.open(spark, tempfile.mkdtemp(prefix="empty-then-"), "empty_then_rows")
+    first = inc.run_all(wh, spark.createDataFrame([], SALES_TABLE_SCHEMA))
+    assert (first.rows, first.mark) == (0, None)
+    assert wh.silver().count() == 0 and spark.table(wh.table(FACT_NAME)).count() == 0
+    second = inc.run_all(wh, _source(spark, ("b1.csv", T1, BATCH_1)))
+    assert (second.lower, second.rows, second.mark) == (None, 3, "DT00002")
+    assert wh.silver().count() == 3
+    assert spark.table(wh.table(FACT_NAME)).count() == 3
+    assert _table(spark, wh, "dim_branch", "Branch_Dim_Key") == [("BR01", "North", 1), ("BR02", "South", 2)]

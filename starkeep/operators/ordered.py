@@ -6,8 +6,9 @@ task. The two operators here give the same answers without that:
 * ``number_rows`` is a global ``row_number()`` (dense, gap-free keys);
 * ``running_max_before`` is an exclusive running maximum.
 
-Both range-partition the rows by the order columns and checkpoint them, so
-that the sampled range bounds, partition ids and positions are fixed. Each
+Both range-partition the rows by the order columns (adaptive execution sizes
+the ranges) and checkpoint them, so that the sampled range bounds, partition
+ids and positions are fixed. Each
 partition then reports one small summary (its row count or its maximum),
 which the driver folds into one carry value per partition. The carries form a
 table with one row per partition, so their size is bounded by the partition
@@ -30,10 +31,15 @@ _CARRY = "_sk_carry"
 _POSITION_BITS = 33
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+def _by_range(df: DataFrame, exprs: list[Column], num_partitions: int | None) -> DataFrame:
+    """Range-partition ``df``; without a count, adaptive execution sizes the partitions.
+
+    Coalescing merges only adjacent ranges, so the global order is kept, and
+    partition ids are read after it.
+    """
     if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        return df.repartitionByRange(num_partitions, *exprs)
+    return df.repartitionByRange(*exprs)
 
 
 def _order_exprs(order: Sequence[str | Column]) -> list[Column]:
@@ -55,10 +61,9 @@ def number_rows(
     """
     spark = df.sparkSession
     columns = df.columns
-    n = _partitions(df, num_partitions)
     exprs = _order_exprs(order)
     frozen = materialize(
-        df.repartitionByRange(n, *exprs)
+        _by_range(df, exprs, num_partitions)
         .sortWithinPartitions(*exprs)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
@@ -93,9 +98,8 @@ def running_max_before(
     """
     spark = df.sparkSession
     columns = df.columns
-    n = _partitions(df, num_partitions)
     frozen = materialize(
-        df.repartitionByRange(n, F.col(order_col).asc_nulls_first()).withColumn(
+        _by_range(df, [F.col(order_col).asc_nulls_first()], num_partitions).withColumn(
             _PID, F.spark_partition_id()
         )
     )

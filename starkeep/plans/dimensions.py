@@ -217,10 +217,16 @@ def scd1_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An empty relation shaped like the model dimension, key first."""
-    del data_dir
-    schema = dimension_schema(DIM_MODEL)
-    return empty_like(spark, schema).select("Model_Dim_Key", "Model_ID", "Model_Category")
+    """An empty relation shaped like the model dimension, key first.
+
+    Built from silver with a placeholder key and an always-false filter, so
+    its columns follow silver's; Catalyst folds it into an empty relation
+    without scanning anything.
+    """
+    silver = sales_silver(spark, data_dir)
+    return silver.select(
+        F.lit(None).cast("bigint").alias("Model_Dim_Key"), "Model_ID", "Model_Category"
+    ).where(F.lit(False))
 
 
 def limit_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:

@@ -248,3 +248,46 @@ FROM s FULL JOIN f ON s.Date_ID IS NOT DISTINCT FROM f.Date_ID"""
 
 TABLE_OVERWRITE_SQL = f"""WITH {SILVER_CTE_SQL}, rows_2024 AS (SELECT * FROM silver WHERE Year = 2024)
 {dimension_sql(DIM_BRANCH, 'rows_2024')}"""
+
+
+def star_revenue(wh: Warehouse) -> DataFrame:
+    """Revenue, units and fact rows per current branch name and model category.
+
+    A report over the stored star: the fact joined to the branch and model
+    dimensions, so every branch is reported under its latest name (type 1),
+    however it was spelled at sale time. Fact rows without a branch or model
+    key form their own NULL groups.
+    """
+    spark = wh.spark
+    fact = spark.table(wh.table(FACT_NAME))
+    branch = spark.table(wh.table(DIM_BRANCH.name)).select("Branch_Dim_Key", "BranchName")
+    model = spark.table(wh.table("dim_model")).select("Model_Dim_Key", "Model_Category")
+    return (
+        fact.join(branch, "Branch_Dim_Key", "left")
+        .join(model, "Model_Dim_Key", "left")
+        .groupBy("BranchName", "Model_Category")
+        .agg(
+            F.sum("Revenue").alias("Revenue"),
+            F.sum("Units_Sold").alias("Units_Sold"),
+            F.count(F.lit(1)).alias("fact_rows"),
+        )
+    )
+
+
+def star_revenue_by_branch_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star from all source rows, then report revenue by current branch name and category."""
+    wh = Warehouse.scratch(spark, "star-report")
+    silver = sales_silver(spark, data_dir)
+    load_dimensions(wh, silver)
+    load_fact(wh, silver)
+    return star_revenue(wh)
+
+
+STAR_REVENUE_BY_BRANCH_CATEGORY_SQL = f"""WITH {SILVER_CTE_SQL},
+{_dims_sql()},
+fact AS ({_fact_sql('silver')})
+SELECT b.BranchName, m.Model_Category, CAST(SUM(f.Revenue) AS BIGINT) AS Revenue,
+       CAST(SUM(f.Units_Sold) AS BIGINT) AS Units_Sold, COUNT(*) AS fact_rows
+FROM fact f LEFT JOIN dim_branch b ON f.Branch_Dim_Key = b.Branch_Dim_Key
+LEFT JOIN dim_model m ON f.Model_Dim_Key = m.Model_Dim_Key
+GROUP BY b.BranchName, m.Model_Category"""

@@ -18,10 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starkeep.schema import SILVER_SCHEMA, SOURCE_SCHEMA
+from starkeep.schema import SALES_TABLE_SCHEMA, SILVER_SCHEMA, SOURCE_SCHEMA, WATER_MARK_SCHEMA
 from starkeep.session import work_dir
 from starkeep.sources.parquet import BATCH_PARTITION, INITIAL_BATCH, read_batches
-from starkeep.sources.tables import create_database, publish_table, table_location, table_or_empty
+from starkeep.sources.tables import create_database, create_table, publish_table, table_location, table_or_empty
 
 
 @dataclass(frozen=True)
@@ -82,6 +82,21 @@ class Warehouse:
         except Exception:
             self.spark.createDataFrame([], SOURCE_SCHEMA).write.mode("overwrite").parquet(initial)
 
+    @property
+    def source_path(self) -> str:
+        return f"{self.root}/source/car_sales"
+
+    def declare_tables(self) -> None:
+        """Declare the typed source table and the empty state table, if they do not exist.
+
+        Repeating the declaration changes nothing. The state table starts as an
+        empty version folder that later publishes replace.
+        """
+        create_table(self.spark, self.table("car_sales"), SALES_TABLE_SCHEMA, self.source_path)
+        create_table(
+            self.spark, self.table("water_mark"), WATER_MARK_SCHEMA, f"{self.table_path('water_mark')}/v-empty"
+        )
+
     def bronze(self, with_batch: bool = False) -> DataFrame:
         """All bronze rows (with the batch partition column if asked for)."""
         return read_batches(self.spark, self.bronze_path, SOURCE_SCHEMA, with_batch)

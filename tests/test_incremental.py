@@ -127,3 +127,14 @@ def test_empty_first_run_then_rows(spark):
     assert wh.silver().count() == 3
     assert spark.table(wh.table(FACT_NAME)).count() == 3
     assert _table(spark, wh, "dim_branch", "Branch_Dim_Key") == [("BR01", "North", 1), ("BR02", "South", 2)]
+
+
+def test_declared_tables_are_repeatable(spark):
+    wh = Warehouse.open(spark, tempfile.mkdtemp(prefix="declare-"), "declared_tables")
+    wh.declare_tables()
+    wh.declare_tables()
+    assert spark.table(wh.table("car_sales")).columns == SALES_TABLE_SCHEMA.names
+    assert inc.read_mark(wh) is None
+    first = inc.run_all(wh, _source(spark, ("b1.csv", T1, BATCH_1)))
+    assert (first.rows, inc.read_mark(wh)) == (3, "DT00002")
+    assert spark.table(wh.table("water_mark")).count() == 1

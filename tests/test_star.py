@@ -26,6 +26,7 @@ CASES = [
     (facts.fact_silver_reconcile, facts.FACT_SILVER_RECONCILE_SQL),
     (facts.table_overwrite_job, facts.TABLE_OVERWRITE_SQL),
     (facts.table_scan_job, dims.DIM_DEALER_SQL),
+    (facts.star_revenue_by_branch_category, facts.STAR_REVENUE_BY_BRANCH_CATEGORY_SQL),
 ]
 
 

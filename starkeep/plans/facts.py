@@ -28,10 +28,12 @@ from starkeep.plans.dimensions import (
 from starkeep.plans.silver import SILVER_CTE_SQL, sales_silver
 from starkeep.plans.warehouse import Warehouse
 from starkeep.schema import BUSINESS_KEYS, DIM_BRANCH, DIM_DEALER, DIMENSIONS, FACT_COLUMNS, FACT_KEYS
-from starkeep.sources.tables import table_overwrite
-from starkeep.session import work_dir
+from starkeep.sources.tables import create_partitioned_table, partition_values, replace_partitions, table_overwrite
+from starkeep.session import materialize, work_dir
 
 FACT_NAME = "fact_sales"
+# The fact's partition column: a run of consecutive date keys.
+FACT_PARTITION = "date_block"
 
 FACT_SCHEMA = StructType(
     [
@@ -78,18 +80,43 @@ def stored_dimensions(wh: Warehouse) -> dict[str, DataFrame]:
 def load_fact(wh: Warehouse, silver: DataFrame) -> bool:
     """Merge ``silver`` into the warehouse's fact (dimensions must be loaded first).
 
-    The first load creates the table; later loads merge. Returns True if a new
-    version was published.
+    The fact is partitioned by ``date_block``, a run of consecutive date keys
+    (see ``Warehouse.date_keys_per_partition``). The first load creates the
+    table; a later load rewrites only the partitions its rows fall in: the
+    stored rows there that the load does not replace, plus the load's rows.
+    An incremental batch brings only new dates, whose keys lie above every
+    stored one, so it adds new partitions and rewrites at most the last,
+    partly filled one; the cost of a run follows its batch, not the size of
+    the fact. Returns True if the table changed.
     """
-    source = fact_rows(silver, stored_dimensions(wh))
+    block = F.floor(F.col("Date_Dim_Key") / F.lit(wh.date_keys_per_partition)).cast("bigint")
+    source = fact_rows(silver, stored_dimensions(wh)).withColumn(FACT_PARTITION, block)
+    name = wh.table(FACT_NAME)
     if not wh.exists(FACT_NAME):
-        wh.publish(source, FACT_NAME)
+        create_partitioned_table(source, name, wh.table_path(FACT_NAME), FACT_PARTITION)
         return True
-    # Uniqueness holds by construction: ids are grouped and map one-to-one to keys.
-    if source.limit(1).count() == 0:
+    # A merge reads the load's rows several times: compute them once.
+    source = materialize(source)
+    touched = [r[0] for r in source.select(FACT_PARTITION).distinct().collect()]
+    if not touched:
         return False
-    merged = merge_fact(wh.read(FACT_NAME, FACT_SCHEMA), source, check_unique=False)
-    wh.publish(merged, FACT_NAME)
+    existing = partition_values(wh.spark, name, FACT_PARTITION, int)
+    overlap = [v for v in touched if v in existing]
+    rows = source
+    if overlap:
+        # Uniqueness holds by construction: ids are grouped and map one-to-one to keys.
+        in_overlap = F.col(FACT_PARTITION).isin([v for v in overlap if v is not None])
+        if None in overlap:
+            in_overlap = in_overlap | F.col(FACT_PARTITION).isNull()
+        stored = wh.spark.table(name).where(in_overlap)
+        rows = merge_fact(stored, source, check_unique=False).withColumn(FACT_PARTITION, block)
+    replace_partitions(
+        materialize(rows.select(*FACT_COLUMNS, FACT_PARTITION)),
+        name,
+        wh.table_path(FACT_NAME),
+        FACT_PARTITION,
+        existing,
+    )
     return True
 
 

@@ -26,16 +26,26 @@ from starkeep.sources.tables import create_database, create_table, publish_table
 
 @dataclass(frozen=True)
 class Warehouse:
+    """A warehouse's root folder and catalog schema.
+
+    ``date_keys_per_partition`` sets how many consecutive date keys share one
+    partition of the fact table: 1 gives daily partitions (right for large
+    facts); larger values keep small facts from splitting into many tiny files.
+    """
+
     spark: SparkSession
     root: str
     database: str
+    date_keys_per_partition: int = 64
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, database: str) -> "Warehouse":
+    def open(
+        cls, spark: SparkSession, root: str, database: str, date_keys_per_partition: int = 64
+    ) -> "Warehouse":
         """Open (creating if needed) the warehouse at ``root`` with catalog schema ``database``."""
         root = root.rstrip("/")
         create_database(spark, database, f"{root}/catalog")
-        wh = cls(spark, root, database)
+        wh = cls(spark, root, database, date_keys_per_partition)
         wh._ensure_bronze()
         return wh
 

@@ -108,3 +108,64 @@ def publish_table(df: DataFrame, name: str, base_path: str) -> str:
     else:
         spark.sql(f"CREATE TABLE {quote_name(name)} USING parquet LOCATION '{target}'")
     return target
+
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_literal(value) -> str:
+    return "NULL" if value is None else repr(value) if isinstance(value, str) else str(value)
+
+
+def create_partitioned_table(df: DataFrame, name: str, base_path: str, column: str) -> str:
+    """Write ``df`` partitioned by ``column`` and register it, all partitions at once."""
+    spark = df.sparkSession
+    root = f"{base_path.rstrip('/')}/w-{uuid.uuid4().hex[:16]}"
+    df.write.format("parquet").partitionBy(column).save(root)
+    fields = [f for f in df.schema.fields if f.name != column] + [df.schema[column]]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    spark.sql(
+        f"CREATE TABLE {quote_name(name)} ({columns}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{root}'"
+    )
+    spark.sql(f"ALTER TABLE {quote_name(name)} RECOVER PARTITIONS")
+    return root
+
+
+def partition_values(spark: SparkSession, name: str, column: str, cast) -> set:
+    """The values of ``column`` that have a registered partition (None for the NULL partition)."""
+    values = set()
+    for row in spark.sql(f"SHOW PARTITIONS {quote_name(name)}").collect():
+        raw = row[0].split("=", 1)[1]
+        values.add(None if raw == NULL_PARTITION else cast(raw))
+    return values
+
+
+def replace_partitions(df: DataFrame, name: str, base_path: str, column: str, existing: set) -> str:
+    """Write ``df``'s partitions to a new folder and point the table's partitions at them.
+
+    New partitions are added in one statement, so a batch that only adds
+    partitions appears to readers all at once; partitions that already exist
+    are switched one statement each.
+    """
+    spark = df.sparkSession
+    root = f"{base_path.rstrip('/')}/w-{uuid.uuid4().hex[:16]}"
+    df.write.format("parquet").partitionBy(column).save(root)
+    written = {r[0] for r in df.select(column).distinct().collect()}
+
+    def folder(value) -> str:
+        return f"{root}/{column}={NULL_PARTITION if value is None else value}"
+
+    added = [v for v in written if v not in existing]
+    if added:
+        specs = " ".join(
+            f"PARTITION (`{column}` = {_partition_literal(v)}) LOCATION '{folder(v)}'" for v in added
+        )
+        spark.sql(f"ALTER TABLE {quote_name(name)} ADD {specs}")
+    for v in written:
+        if v in existing:
+            spark.sql(
+                f"ALTER TABLE {quote_name(name)} PARTITION (`{column}` = {_partition_literal(v)}) "
+                f"SET LOCATION '{folder(v)}'"
+            )
+    spark.catalog.refreshTable(name)
+    return root

@@ -9,7 +9,7 @@ from starkeep.plans import incremental as inc
 from starkeep.plans import reports
 from starkeep.plans.facts import FACT_NAME
 from starkeep.plans.warehouse import Warehouse
-from starkeep.schema import SALES_TABLE_SCHEMA
+from starkeep.schema import FACT_COLUMNS, SALES_TABLE_SCHEMA
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -82,7 +82,7 @@ def test_two_batch_golden(spark):
     assert _table(spark, wh, "dim_date", "Date_Dim_Key") == [
         ("DT00001", 1), ("DT00002", 2), ("DT00003", 3), ("DT00004", 4)]
     fact = sorted(
-        (tuple(r) for r in spark.table(wh.table(FACT_NAME)).collect()),
+        (tuple(r) for r in spark.table(wh.table(FACT_NAME)).select(*FACT_COLUMNS).collect()),
         key=lambda r: (r[6], r[3], r[5]),
     )
     assert fact == [

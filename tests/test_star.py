@@ -2,8 +2,12 @@
 
 import pytest
 
+from starkeep.operators.ranges import range_filter
 from starkeep.plans import dimensions as dims
 from starkeep.plans import facts
+from starkeep.plans.silver import sales_silver
+from starkeep.plans.warehouse import Warehouse
+from starkeep.schema import FACT_COLUMNS
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -35,3 +39,15 @@ CASES = [
 def test_star_matches_sql(spark, odd_dir, medium_dir, which, job, sql):
     data_dir = odd_dir if which == "odd" else medium_dir
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("keys_per_partition", [1, 64])
+def test_fact_merge_rewrites_overlapping_partitions(spark, odd_dir, keys_per_partition):
+    wh = Warehouse.scratch(spark, "overlap")
+    wh = Warehouse(spark, wh.root, wh.database, keys_per_partition)
+    silver = sales_silver(spark, odd_dir)
+    dims.load_dimensions(wh, silver)
+    facts.load_fact(wh, range_filter(silver, "Date_ID", None, "DT02200"))
+    facts.load_fact(wh, range_filter(silver, "Date_ID", "DT02100", None))
+    fact = spark.table(wh.table(facts.FACT_NAME)).select(*FACT_COLUMNS)
+    assert_same_rows(fact, odd_dir, facts.COMPOSITE_KEY_UPSERT_SQL)

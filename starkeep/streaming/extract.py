@@ -21,7 +21,17 @@ BATCH_COLUMN = "batch_id"
 
 
 def mark_before(spark: SparkSession, marks_path: str, batch_id: int) -> str | None:
-    """The mark left by the batches before ``batch_id`` (None before the first)."""
+    """The mark left by the batches before ``batch_id`` (None before the first).
+
+    Marks never decrease, so the previous batch's mark is the answer and only
+    its one-row folder is read; the scan over all earlier marks is the
+    fallback when that folder is missing.
+    """
+    if batch_id > 0:
+        try:
+            return spark.read.parquet(f"{marks_path}/{BATCH_COLUMN}={batch_id - 1}").collect()[0]["mark"]
+        except Exception:
+            pass
     try:
         marks = spark.read.parquet(marks_path)
     except Exception:

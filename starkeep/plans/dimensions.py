@@ -51,6 +51,9 @@ def incoming_with_keys(
     bk, sk = spec.business_key, spec.surrogate_key
     existing = m.existing_members(m.key_lookup(members, stored, bk, sk), sk).select(*spec.columns)
     new = m.new_members(members, stored, bk)
+    if new.limit(1).count() == 0:
+        # Nothing to number: skip the range partitioning and its checkpoint.
+        return existing, empty_like(members.sparkSession, dimension_schema(spec))
     start = m.collect_next_key(stored, sk)
     keyed = m.assign_surrogate_keys(new, bk, sk, start).select(*spec.columns)
     return existing, keyed

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import shutil
+import tempfile
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import starkeep
 from starkeep.session import work_dir
+from starkeep.sources.tables import read_table
+
+_shipped: set[str] = set()
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -20,6 +28,26 @@ def fold_of(key: Column, folds: int) -> Column:
     return F.crc32(F.encode(key.cast("string"), "UTF-8")) % folds
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this library's code to the executors, once per application.
+
+    Functions that run in Python workers import it there, and executors need
+    not have it installed.
+    """
+    application = spark.sparkContext.applicationId
+    if application not in _shipped:
+        root = Path(starkeep.__file__).parent
+        archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{root.name}", "zip", root.parent, root.name)
+        spark.sparkContext.addPyFile(archive)
+        _shipped.add(application)
+
+
+def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` for operators that run Python in the executors."""
+    ship_library(spark)
+    return read_table(spark, data_dir, name)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 

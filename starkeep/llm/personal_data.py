@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starkeep.llm.common import stored
 
 KINDS = ("email", "ip", "card", "phone")
-SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
+SPAN_TYPE = "array<struct<kind:string,start:int,end:int,fixed:boolean>>"
 
 LOCAL_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -71,14 +71,146 @@ def fixed_formats(text: str) -> list[tuple[int, int, str]]:
     return sorted(spans)
 
 
-@F.arrow_udf(SPAN_TYPE)
-def _fixed_format_spans(texts: pa.Array) -> pa.Array:
+#: Words of context, and what an identifier of unknown format looks like.
+CONTEXT_WORDS = 2
+TOKEN = re.compile(r"[^\s=:]+[=:]?")
+PUNCTUATION = ".,;!?()[]{}<>\"'*=:|"
+SHORTEST, LONGEST, FEWEST_DIGITS = 6, 64, 4
+
+#: Patterns kept for scoring, most seeds first, and the distinct seeds each needs.
+PATTERN_LIMIT = 10_000
+PATTERN_SEEDS = 3
+ROUNDS = 3
+TRUSTED = 0.5
+
+
+def identifiers(text: str) -> Iterator[tuple[str, int, int, str | None]]:
+    """(pattern, start, end, kind) of each identifier-like token; kind is None for unknown formats.
+
+    The pattern is the lower-cased words just before the token; a key such as
+    ``id=`` counts as a word.
+    """
+    if not (DIGIT.search(text) or "@" in text):
+        return
+    spans = fixed_formats(text)
+    kinds = {start: (end, KINDS[kind]) for start, kind, end in spans}
+    before: list[str] = []
+    covered = 0
+    for token in TOKEN.finditer(text):
+        word, start = token[0], token.start()
+        start += len(word) - len(word.lstrip(PUNCTUATION))
+        core = word.strip(PUNCTUATION)
+        if start in kinds:
+            covered, kind = kinds[start]
+            yield " ".join(before), start, covered, kind
+        elif start >= covered and SHORTEST <= len(core) <= LONGEST and len(NOT_DIGIT.sub("", core)) >= FEWEST_DIGITS:
+            if not any(a < start + len(core) and start < b for a, _, b in spans):
+                yield " ".join(before), start, start + len(core), None
+        before = [*before, word.lower()][-CONTEXT_WORDS:]
+
+
+def contexts(texts: pa.Array) -> pa.Array:
+    """The pattern, text and kind of each identifier-like token that has words before it."""
     return pa.array(
-        [[{"kind": KINDS[kind], "start": a, "end": b} for a, kind, b in fixed_formats(text or "")] for text in texts.to_pylist()],
-        pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])),
+        [
+            [{"pattern": p, "instance": text[a:b], "kind": kind} for p, a, b, kind in identifiers(text) if p]
+            for text in (text or "" for text in texts.to_pylist())
+        ],
+        pa.list_(pa.struct([("pattern", pa.string()), ("instance", pa.string()), ("kind", pa.string())])),
     )
 
 
-def fixed_format_spans(text: Column) -> Column:
-    """Spans of e-mail addresses, IP addresses, cards and telephone numbers, in text order."""
-    return _fixed_format_spans(text)
+def count_patterns(documents: DataFrame, patterns: set[str]) -> DataFrame:
+    """How often each pattern's words occur anywhere, whatever follows them."""
+
+    @F.arrow_udf("array<string>")
+    def occurrences(texts: pa.Array) -> pa.Array:
+        found = []
+        for text in texts.to_pylist():
+            words = TOKEN.findall((text or "").lower())
+            found.append([pair for pair in map(" ".join, zip(*(words[i:] for i in range(CONTEXT_WORDS)))) if pair in patterns])
+        return pa.array(found, pa.list_(pa.string()))
+
+    return documents.select(F.explode(occurrences("text")).alias("pattern")).groupBy("pattern").agg(F.count("*").alias("uses"))
+
+
+def learn_patterns(documents: DataFrame) -> dict[str, str]:
+    """Trusted patterns and the kind of data that they announce.
+
+    Edges of the graph are (pattern, instance) pairs over the whole corpus. A
+    pattern's trust is the summed score of its instances over all uses of its
+    words; an instance's score is the chance that any of its patterns is right.
+    Seeds always score 1. At most ``PATTERN_LIMIT`` patterns reach the driver.
+    """
+    contexts_of = F.arrow_udf(contexts, "array<struct<pattern:string,instance:string,kind:string>>")
+    edges = stored(
+        documents.select(F.explode(contexts_of("text")).alias("e"))
+        .select("e.*")
+        .groupBy("pattern", "instance")
+        .agg(F.max("kind").alias("kind"), F.count("*").alias("n")),
+        "identifier-contexts",
+    )
+    seeded = (
+        edges.where("kind IS NOT NULL")
+        .groupBy("pattern", "kind")
+        .agg(F.count("*").alias("seeds"))
+        .groupBy("pattern")
+        .agg(F.max_by("kind", F.struct("seeds", "kind")).alias("announces"), F.sum("seeds").alias("seeds"))
+        .where(F.col("seeds") >= PATTERN_SEEDS)
+        .orderBy(F.desc("seeds"), "pattern")
+        .limit(PATTERN_LIMIT)
+    )
+    announces = {row.pattern: row.announces for row in seeded.collect()}
+    if not announces:
+        return {}
+    uses = stored(count_patterns(documents, set(announces)), "pattern-uses")
+    graph = edges.join(uses, "pattern")
+    score = F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)
+    scored = graph.withColumn("score", score)
+    for _ in range(ROUNDS):
+        trust = scored.groupBy("pattern").agg(F.least(F.lit(1.0), F.sum(F.col("score") * F.col("n")) / F.max("uses")).alias("trust"))
+        trust = stored(trust, "pattern-trust")
+        votes = graph.join(trust, "pattern").groupBy("instance").agg(
+            (1 - F.exp(F.sum(F.log(1 - F.least("trust", F.lit(0.999)))))).alias("vote")
+        )
+        scored = graph.join(votes, "instance").withColumn("score", F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.col("vote")))
+    return {row.pattern: announces[row.pattern] for row in trust.where(F.col("trust") >= TRUSTED).collect()}
+
+
+def personal_spans(text: Column, patterns: dict[str, str]) -> Column:
+    """Spans in text order: the fixed formats (``fixed`` is true), and identifiers that ``patterns`` announce."""
+
+    @F.arrow_udf(SPAN_TYPE)
+    def find(texts: pa.Array) -> pa.Array:
+        found = []
+        for text in texts.to_pylist():
+            spans = [(*span, True) for span in fixed_formats(text or "")]
+            if patterns:
+                spans += [
+                    (start, KINDS.index(patterns[pattern]), end, False)
+                    for pattern, start, end, kind in identifiers(text or "")
+                    if kind is None and pattern in patterns
+                ]
+            found.append([{"kind": KINDS[kind], "start": a, "end": b, "fixed": fixed} for a, kind, b, fixed in sorted(spans)])
+        fields = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("fixed", pa.bool_())]
+        return pa.array(found, pa.list_(pa.struct(fields)))
+
+    return find(text)
+
+
+def redact(text: Column, spans: Column) -> Column:
+    """Replace each span by its kind in angle brackets; overlapping spans become one."""
+
+    @F.arrow_udf("string")
+    def replace(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        out = []
+        for text, found in zip(texts.to_pylist(), spans.to_pylist()):
+            parts, done = [], 0
+            for span in found or []:
+                if span["start"] >= done:
+                    parts += [text[done : span["start"]], f"<{span['kind']}>"]
+                done = max(done, span["end"])
+            out.append(text if not found else "".join([*parts, text[done:]]))
+        return pa.array(out, pa.string())
+
+    return replace(text, spans)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkeep.llm import bpe, decontamination, personal_data, quality
+from starkeep.llm import bpe, decontamination, near_duplicates, personal_data, quality
 from starkeep.llm.common import fold_of, open_table
 
 QUALITY_THRESHOLD = 0.7
@@ -80,3 +80,14 @@ def encode_and_decode(spark: SparkSession, data_dir: str, rank_file: str | None
         sha256_of_list(F.col("ids"), " ").alias("ids_sha256"),
         F.sha2(bpe.decode_tokens(spark, F.col("ids"), rank_file), 256).alias("decoded_sha256"),
     )
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles; the smallest id stays."""
+    groups = near_duplicates.find_near_duplicates(open_table(spark, data_dir, "documents"), shingle_words=4)
+    return groups.select(
+        "doc_id",
+        F.col("n_shingles").cast("long").alias("n_shingles"),
+        "component_id",
+        (F.col("doc_id") == F.col("component_id")).alias("kept"),
+    )

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkeep.llm import bpe, decontamination, near_duplicates, personal_data, quality
+from starkeep.llm import bpe, decontamination, near_duplicates, passages, personal_data, quality
 from starkeep.llm.common import fold_of, open_table
 
 QUALITY_THRESHOLD = 0.7
@@ -91,3 +91,10 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         "component_id",
         (F.col("doc_id") == F.col("component_id")).alias("kept"),
     )
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 13-word windows that a document with a smaller id has too."""
+    documents = open_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = passages.duplicate_spans(documents).select("doc_id", passages.without_spans(F.col("text"), F.col("spans")).alias("rest"))
+    return kept.select("doc_id", "rest.n_words", "rest.n_removed", F.sha2("rest.kept", 256).alias("kept_sha256"))

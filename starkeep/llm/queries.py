@@ -11,10 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkeep.llm import bpe, decontamination, near_duplicates, passages, personal_data, quality
+from starkeep.llm import bpe, decontamination, main_text, near_duplicates, passages, personal_data, quality
 from starkeep.llm.common import fold_of, open_table
 
 QUALITY_THRESHOLD = 0.7
+TRAINING_PAGES = 600
 
 
 def sha256_of_list(values: Column, separator: str) -> Column:
@@ -98,3 +99,10 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = open_table(spark, data_dir, "documents").select("doc_id", "text")
     kept = passages.duplicate_spans(documents).select("doc_id", passages.without_spans(F.col("text"), F.col("spans")).alias("rest"))
     return kept.select("doc_id", "rest.n_words", "rest.n_removed", F.sha2("rest.kept", 256).alias("kept_sha256"))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the page's furniture."""
+    field = main_text.train_field(main_text.labelled_pages(TRAINING_PAGES))
+    texts = open_table(spark, data_dir, "pages").select("page_id", "url", main_text.main_text(F.col("html"), field).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

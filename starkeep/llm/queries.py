@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkeep.llm import bpe, decontamination, main_text, near_duplicates, passages, personal_data, quality
+from starkeep.llm import bpe, decontamination, language_model, main_text, near_duplicates, passages, personal_data, quality
 from starkeep.llm.common import fold_of, open_table
 
 QUALITY_THRESHOLD = 0.7
@@ -106,3 +106,8 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     field = main_text.train_field(main_text.labelled_pages(TRAINING_PAGES))
     texts = open_table(spark, data_dir, "pages").select("page_id", "url", main_text.main_text(F.col("html"), field).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document under a hidden Markov model of six sevenths of the ids."""
+    return language_model.score_texts(open_table(spark, data_dir, "documents"), fold_of(F.col("doc_id"), 7) == 2)

@@ -10,8 +10,8 @@ and is then compared word by word.
 
 Everything is built-in DataFrame functions. Documents are scanned twice: once
 for the positions of benchmark shingles, once for the comparison. Null and
-empty texts have no words and are never hit. Documents that share an id are
-each compared with their own text.
+empty texts have no words and are never hit. Documents that share an
+id, or have none, are each compared with their own text.
 """
 
 from __future__ import annotations
@@ -56,13 +56,13 @@ def shingles(rows: DataFrame, words: str, width: int, *keep: str) -> DataFrame:
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Per document: ``doc_id``, ``n_words``, ``hits`` and ``items``.
+    """Per document: the whole row as struct ``document``, ``n_words``, ``hits`` and ``items``.
 
     ``hits`` are the (start, end) word ranges, from 1 and end included, of all
     window occurrences; ``items`` the ids, as text, of items whose windows occur.
     """
     windows = stored(benchmark_windows(benchmark, window_words), "benchmark-windows").withColumn("window", F.xxhash64("words"))
-    tokenised = documents.select("doc_id", words_of(F.col("text")).alias("words"))
+    tokenised = documents.select(F.struct("*").alias("document"), "doc_id", words_of(F.col("text")).alias("words"))
     candidates = None
     # pairs of words, and single words for items of one word
     for width, group in ((2, windows.where(F.size("words") > 1)), (1, windows.where(F.size("words") == 1))):
@@ -94,10 +94,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
         "candidates", lambda c: F.slice("words", c["start"], F.size(c["words"])) == c["words"]
     )
     return (
-        tokenised.join(by_document, F.col("doc_id") == F.col("candidate_id"), "left")
-        .select("doc_id", F.size("words").alias("n_words"), F.when(F.col("candidates").isNotNull(), matched).alias("matched"))
+        tokenised.join(by_document, F.col("doc_id").eqNullSafe(F.col("candidate_id")), "left")
+        .select("document", F.size("words").alias("n_words"), F.when(F.col("candidates").isNotNull(), matched).alias("matched"))
         .select(
-            "doc_id",
+            "document",
             "n_words",
             F.coalesce(
                 F.array_sort(

@@ -177,40 +177,46 @@ def learn_patterns(documents: DataFrame) -> dict[str, str]:
     return {row.pattern: announces[row.pattern] for row in trust.where(F.col("trust") >= TRUSTED).collect()}
 
 
+def all_spans(text: str, patterns: dict[str, str]) -> list[tuple[int, int, int, bool]]:
+    """(start, kind number, end, fixed) of the fixed formats and of what ``patterns`` announce, in text order."""
+    spans = [(*span, True) for span in fixed_formats(text)]
+    if patterns:
+        spans += [
+            (start, KINDS.index(patterns[pattern]), end, False)
+            for pattern, start, end, kind in identifiers(text)
+            if kind is None and pattern in patterns
+        ]
+    return sorted(spans)
+
+
 def personal_spans(text: Column, patterns: dict[str, str]) -> Column:
     """Spans in text order: the fixed formats (``fixed`` is true), and identifiers that ``patterns`` announce."""
+    fields = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("fixed", pa.bool_())]
 
     @F.arrow_udf(SPAN_TYPE)
     def find(texts: pa.Array) -> pa.Array:
-        found = []
-        for text in texts.to_pylist():
-            spans = [(*span, True) for span in fixed_formats(text or "")]
-            if patterns:
-                spans += [
-                    (start, KINDS.index(patterns[pattern]), end, False)
-                    for pattern, start, end, kind in identifiers(text or "")
-                    if kind is None and pattern in patterns
-                ]
-            found.append([{"kind": KINDS[kind], "start": a, "end": b, "fixed": fixed} for a, kind, b, fixed in sorted(spans)])
-        fields = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("fixed", pa.bool_())]
+        found = [
+            [{"kind": KINDS[kind], "start": a, "end": b, "fixed": fixed} for a, kind, b, fixed in all_spans(text or "", patterns)]
+            for text in texts.to_pylist()
+        ]
         return pa.array(found, pa.list_(pa.struct(fields)))
 
     return find(text)
 
 
-def redact(text: Column, spans: Column) -> Column:
-    """Replace each span by its kind in angle brackets; overlapping spans become one."""
+def masked(text: Column, patterns: dict[str, str]) -> Column:
+    """The text with each span replaced by its kind in angle brackets; overlapping spans become one."""
 
     @F.arrow_udf("string")
-    def replace(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def mask(texts: pa.Array) -> pa.Array:
         out = []
-        for text, found in zip(texts.to_pylist(), spans.to_pylist()):
+        for text in texts.to_pylist():
             parts, done = [], 0
-            for span in found or []:
-                if span["start"] >= done:
-                    parts += [text[done : span["start"]], f"<{span['kind']}>"]
-                done = max(done, span["end"])
-            out.append(text if not found else "".join([*parts, text[done:]]))
+            for start, kind, end, _ in all_spans(text, patterns) if text else ():
+                if start >= done:
+                    parts += [text[done:start], f"<{KINDS[kind]}>"]
+                done = max(done, end)
+            out.append("".join([*parts, text[done:]]) if parts else text)
         return pa.array(out, pa.string())
 
-    return replace(text, spans)
+    return mask(text)

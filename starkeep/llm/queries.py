@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkeep.llm import bpe, decontamination, language_model, main_text, near_duplicates, passages, personal_data, quality
+from starkeep.llm import (
+    bpe,
+    decontamination,
+    language_model,
+    main_text,
+    near_duplicates,
+    passages,
+    personal_data,
+    pivot_index,
+    quality,
+)
 from starkeep.llm.common import fold_of, open_table
 
 QUALITY_THRESHOLD = 0.7
@@ -35,11 +45,11 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that also stand in a benchmark item's windows."""
     found = decontamination.find_contamination(
-        open_table(spark, data_dir, "documents"), open_table(spark, data_dir, "benchmark")
+        open_table(spark, data_dir, "documents").select("doc_id", "text"), open_table(spark, data_dir, "benchmark")
     )
     n_hit = decontamination.covered_words(F.col("hits")).cast("long")
     return found.select(
-        "doc_id",
+        "document.doc_id",
         F.col("n_words").cast("long").alias("n_words"),
         n_hit.alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),
@@ -111,3 +121,11 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """log10 probability of every document under a hidden Markov model of six sevenths of the ids."""
     return language_model.score_texts(open_table(spark, data_dir, "documents"), fold_of(F.col("doc_id"), 7) == 2)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best partners, by integer inner product, of every fiftieth vector."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    sound = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    vectors = open_table(spark, data_dir, "embeddings").select("vec_id", F.when(sound, whole).alias("vector"))
+    return pivot_index.nearest(vectors, F.col("vec_id") % 50 == 0, k=5)

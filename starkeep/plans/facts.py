@@ -28,12 +28,20 @@ from starkeep.plans.dimensions import (
 from starkeep.plans.silver import SILVER_CTE_SQL, sales_silver
 from starkeep.plans.warehouse import Warehouse
 from starkeep.schema import BUSINESS_KEYS, DIM_BRANCH, DIM_DEALER, DIMENSIONS, FACT_COLUMNS, FACT_KEYS
-from starkeep.sources.tables import create_partitioned_table, partition_values, replace_partitions, table_overwrite
+from starkeep.sources.tables import (
+    create_partitioned_table,
+    partition_values,
+    replace_partitions,
+    table_overwrite,
+    table_property,
+)
 from starkeep.session import materialize, work_dir
 
 FACT_NAME = "fact_sales"
 # The fact's partition column: a run of consecutive date keys.
 FACT_PARTITION = "date_block"
+# The table property that holds how many date keys a partition spans.
+SPAN_PROPERTY = "date_keys_per_partition"
 
 FACT_SCHEMA = StructType(
     [
@@ -77,6 +85,12 @@ def stored_dimensions(wh: Warehouse) -> dict[str, DataFrame]:
     return {s.name: wh.read(s.name, dimension_schema(s)) for s in DIMENSIONS}
 
 
+def partition_digests(fact: DataFrame) -> DataFrame:
+    """One row per fact partition that tells its rows from any others: their number and summed hashes."""
+    digest = F.sum(F.xxhash64(*FACT_COLUMNS).cast("decimal(38,0)"))
+    return fact.groupBy(FACT_PARTITION).agg(F.count("*").alias("n"), digest.alias("digest"))
+
+
 def load_fact(wh: Warehouse, silver: DataFrame) -> bool:
     """Merge ``silver`` into the warehouse's fact (dimensions must be loaded first).
 
@@ -87,13 +101,18 @@ def load_fact(wh: Warehouse, silver: DataFrame) -> bool:
     An incremental batch brings only new dates, whose keys lie above every
     stored one, so it adds new partitions and rewrites at most the last,
     partly filled one; the cost of a run follows its batch, not the size of
-    the fact. Returns True if the table changed.
+    the fact. The table records how many keys a partition spans, and later
+    loads follow it whatever the warehouse was opened with. Partitions whose
+    rows stay the same are not rewritten. Returns True if the table changed.
     """
-    block = F.floor(F.col("Date_Dim_Key") / F.lit(wh.date_keys_per_partition)).cast("bigint")
-    source = fact_rows(silver, stored_dimensions(wh)).withColumn(FACT_PARTITION, block)
     name = wh.table(FACT_NAME)
-    if not wh.exists(FACT_NAME):
-        create_partitioned_table(source, name, wh.table_path(FACT_NAME), FACT_PARTITION)
+    exists = wh.exists(FACT_NAME)
+    span = int(table_property(wh.spark, name, SPAN_PROPERTY) if exists else wh.date_keys_per_partition)
+    block = F.floor(F.col("Date_Dim_Key") / F.lit(span)).cast("bigint")
+    source = fact_rows(silver, stored_dimensions(wh)).withColumn(FACT_PARTITION, block)
+    if not exists:
+        properties = {SPAN_PROPERTY: str(span)}
+        create_partitioned_table(source, name, wh.table_path(FACT_NAME), FACT_PARTITION, properties)
         return True
     # A merge reads the load's rows several times: compute them once.
     source = materialize(source)
@@ -102,16 +121,23 @@ def load_fact(wh: Warehouse, silver: DataFrame) -> bool:
         return False
     existing = partition_values(wh.spark, name, FACT_PARTITION, int)
     overlap = [v for v in touched if v in existing]
-    rows = source
+    rows = source.select(*FACT_COLUMNS, FACT_PARTITION)
     if overlap:
         # Uniqueness holds by construction: ids are grouped and map one-to-one to keys.
         in_overlap = F.col(FACT_PARTITION).isin([v for v in overlap if v is not None])
         if None in overlap:
             in_overlap = in_overlap | F.col(FACT_PARTITION).isNull()
         stored = wh.spark.table(name).where(in_overlap)
-        rows = merge_fact(stored, source, check_unique=False).withColumn(FACT_PARTITION, block)
+        merged = merge_fact(stored, source, check_unique=False).withColumn(FACT_PARTITION, block)
+        rows = materialize(merged.select(*FACT_COLUMNS, FACT_PARTITION))
+        changed = partition_digests(rows).exceptAll(partition_digests(stored)).select(FACT_PARTITION)
+        changed = [r[0] for r in changed.collect()]
+        if not changed:
+            return False
+        in_changed = F.col(FACT_PARTITION).isin([v for v in changed if v is not None])
+        rows = rows.where(in_changed | F.col(FACT_PARTITION).isNull() if None in changed else in_changed)
     replace_partitions(
-        materialize(rows.select(*FACT_COLUMNS, FACT_PARTITION)),
+        rows,
         name,
         wh.table_path(FACT_NAME),
         FACT_PARTITION,
@@ -149,7 +175,8 @@ def composite_key_upsert_job(
     target = fact_rows(range_filter(silver, "Date_ID", None, target_high), dims)
     source = fact_rows(range_filter(silver, "Date_ID", source_low, None), dims)
     wh = Warehouse.scratch(spark, "fact-merge")
-    wh.publish(merge_fact(target, source), FACT_NAME)
+    # The merge reads its source for the key check and on both sides: compute it once.
+    wh.publish(merge_fact(target, materialize(source)), FACT_NAME)
     return spark.table(wh.table(FACT_NAME)).select(*FACT_COLUMNS)
 
 

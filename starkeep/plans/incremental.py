@@ -274,9 +274,10 @@ def idempotent_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = read_sales(spark, data_dir)
     run_all(wh, sales)
     tables = [MARK_TABLE, PROGRESS_TABLE, FACT_NAME, *[d.name for d in DIMENSIONS]]
-    before = {t: wh.location(t) for t in tables}
+    # The files behind each table, partitions included: a rewrite changes them.
+    before = {t: sorted(spark.table(wh.table(t)).inputFiles()) for t in tables}
     second = run_all(wh, sales)
-    after = {t: wh.location(t) for t in tables}
+    after = {t: sorted(spark.table(wh.table(t)).inputFiles()) for t in tables}
     if before != after:
         changed = sorted(t for t in tables if before[t] != after[t])
         raise AssertionError(f"the second run rewrote {changed}")

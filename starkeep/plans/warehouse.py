@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from starkeep.schema import SALES_TABLE_SCHEMA, SILVER_SCHEMA, SOURCE_SCHEMA, WATER_MARK_SCHEMA
 from starkeep.session import work_dir
-from starkeep.sources.parquet import BATCH_PARTITION, INITIAL_BATCH, read_batches
+from starkeep.sources.parquet import BATCH_PARTITION, INITIAL_BATCH, path_exists, read_batches
 from starkeep.sources.tables import create_database, create_table, publish_table, table_location, table_or_empty
 
 
@@ -29,8 +29,9 @@ class Warehouse:
     """A warehouse's root folder and catalog schema.
 
     ``date_keys_per_partition`` sets how many consecutive date keys share one
-    partition of the fact table: 1 gives daily partitions (right for large
+    partition of a new fact table: 1 gives daily partitions (right for large
     facts); larger values keep small facts from splitting into many tiny files.
+    The table keeps the number it was created with.
     """
 
     spark: SparkSession
@@ -87,10 +88,9 @@ class Warehouse:
         # An empty first batch folder carries the schema, so bronze can be read
         # before anything was extracted. The first real batch replaces it.
         initial = f"{self.bronze_path}/{BATCH_PARTITION}={INITIAL_BATCH}"
-        try:
-            self.spark.read.parquet(self.bronze_path)
-        except Exception:
-            self.spark.createDataFrame([], SOURCE_SCHEMA).write.mode("overwrite").parquet(initial)
+        # Only a missing folder means a new warehouse; a failed read is an error.
+        if not path_exists(self.spark, self.bronze_path):
+            self.spark.createDataFrame([], SOURCE_SCHEMA).write.parquet(initial)
 
     @property
     def source_path(self) -> str:

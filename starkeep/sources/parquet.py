@@ -66,3 +66,9 @@ def read_batches(spark: SparkSession, path: str, schema: StructType, with_batch:
     full = StructType(schema.fields + [StructField(BATCH_PARTITION, StringType(), True)])
     df = spark.read.schema(full).option("basePath", path).parquet(path)
     return df if with_batch else df.drop(BATCH_PARTITION)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; any other trouble with the storage is raised."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

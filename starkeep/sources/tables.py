@@ -117,15 +117,34 @@ def _partition_literal(value) -> str:
     return "NULL" if value is None else repr(value) if isinstance(value, str) else str(value)
 
 
-def create_partitioned_table(df: DataFrame, name: str, base_path: str, column: str) -> str:
+def write_partitions(df: DataFrame, root: str, column: str) -> None:
+    """Write ``df`` below ``root``, partitioned by ``column``.
+
+    Rows are brought together by partition first, so that not every task adds a
+    file to every partition; adaptive execution splits large partitions again.
+    """
+    df.hint("rebalance", F.col(column)).write.format("parquet").partitionBy(column).save(root)
+
+
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """The value of a catalog table's property, or None."""
+    found = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").collect()}
+    return found.get(key)
+
+
+def create_partitioned_table(
+    df: DataFrame, name: str, base_path: str, column: str, properties: dict[str, str] | None = None
+) -> str:
     """Write ``df`` partitioned by ``column`` and register it, all partitions at once."""
     spark = df.sparkSession
     root = f"{base_path.rstrip('/')}/w-{uuid.uuid4().hex[:16]}"
-    df.write.format("parquet").partitionBy(column).save(root)
+    write_partitions(df, root, column)
     fields = [f for f in df.schema.fields if f.name != column] + [df.schema[column]]
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    listed = ", ".join(f"'{key}' = '{value}'" for key, value in (properties or {}).items())
     spark.sql(
         f"CREATE TABLE {quote_name(name)} ({columns}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{root}'"
+        + (f" TBLPROPERTIES ({listed})" if listed else "")
     )
     spark.sql(f"ALTER TABLE {quote_name(name)} RECOVER PARTITIONS")
     return root
@@ -149,7 +168,7 @@ def replace_partitions(df: DataFrame, name: str, base_path: str, column: str, ex
     """
     spark = df.sparkSession
     root = f"{base_path.rstrip('/')}/w-{uuid.uuid4().hex[:16]}"
-    df.write.format("parquet").partitionBy(column).save(root)
+    write_partitions(df, root, column)
     written = {r[0] for r in df.select(column).distinct().collect()}
 
     def folder(value) -> str:

@@ -39,7 +39,7 @@ def landing_lines_stream(
 
 def ingest_batch(lines: DataFrame, batch_id: int, source_path: str, quarantine_path: str) -> None:
     good, bad = split_landing(lines)
-    stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = dt.datetime.now(dt.timezone.utc)
     good.select("source_file", "line_no", F.lit(stamp).cast("timestamp").alias("loaded_at"), *SOURCE_COLUMNS).write.mode(
         "overwrite"
     ).parquet(f"{source_path}/batch_id={batch_id}")

@@ -47,12 +47,18 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
 
 
 def shingles(rows: DataFrame, words: str, width: int, *keep: str) -> DataFrame:
-    """One row per shingle of ``width`` (1 or 2) words: its hash, its position from 1, and ``keep``."""
-    exploded = rows.where(F.size(words) >= width).select(*keep, words, F.posexplode(words).alias("at", "word"))
-    after = [F.get(words, F.col("at") + 1)] if width == 2 else []
-    return exploded.where(F.col("at") <= F.size(words) - width).select(
-        *keep, (F.col("at") + 1).alias("pos"), F.xxhash64("word", *after).alias("shingle")
-    )
+    """One row per shingle of ``width`` (1 or 2) words: its hash, its position from 1, and ``keep``.
+
+    Shingles are hashed within the array, so that exploded rows do not carry the
+    text's words along.
+    """
+    if width == 1:
+        hashes = F.transform(words, lambda word: F.xxhash64(word))
+    else:  # the last word has no successor and gives null
+        following = F.slice(words, F.lit(2), F.size(words))
+        hashes = F.zip_with(words, following, lambda word, after: F.when(after.isNotNull(), F.xxhash64(word, after)))
+    exploded = rows.select(*keep, F.posexplode(hashes).alias("at", "shingle"))
+    return exploded.where("shingle IS NOT NULL").select(*keep, (F.col("at") + 1).alias("pos"), "shingle")
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:

@@ -17,8 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shuffle, and a join, so a node with very many neighbours needs no single
     task; the number of steps grows with the logarithm of the graph's diameter.
     """
-    current = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "edges")
-    before = None
+    current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
     while True:
         both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -27,10 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least)
         current = stored(small.where("a <> b").distinct(), "edges")
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        if are_stars(current):
             break
-        before = state
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         current.select(F.col("b"), F.col("b")).distinct()
     )
+
+
+def are_stars(edges: DataFrame) -> bool:
+    """Whether every larger end ``a`` has one edge and is nobody's smaller end ``b``."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out")).union(edges.select("b", F.lit(0)))
+    return ends.groupBy("node").agg(F.sum("out").alias("edges"), F.min("out").alias("least")).where("edges > 1 OR edges = 1 AND least = 0").isEmpty()

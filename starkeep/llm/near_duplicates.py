@@ -101,7 +101,7 @@ def find_near_duplicates(
     lists = stored(posting_lists(keyed, threshold), "posting-lists")
     sets = stored(shingle_sets(documents, lists.select("class").distinct(), shingle_words), "shingle-sets")
 
-    links = groups = None
+    groups = None
     for turn in range(HEAD_ROUNDS + 1):
         members = lists if groups is None else lists.join(groups, F.col("class") == F.col("node"), "left").select(
             "key", "class", F.coalesce("component", "class").alias("group")
@@ -110,8 +110,9 @@ def find_near_duplicates(
             members = members.withColumn("group", F.col("class"))
         pairs = compare_with_heads(members, turn) if turn < HEAD_ROUNDS else compare_groups(members)
         found = stored(confirmed(pairs, keyed, sets, threshold, percent), "links")
-        links = found if links is None else links.union(found)
         if not found.isEmpty():
+            # earlier groups stand for all links that made them
+            links = found if groups is None else found.union(groups)
             groups = stored(connected_components(links), "groups")
     linked = classes if groups is None else classes.join(groups, F.col("class") == F.col("node"), "left")
     component = F.col("class") if groups is None else F.coalesce("component", "class")

@@ -56,12 +56,13 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids, and keep the text that they decode to."""
+    """Add the token ids, and keep the text that they decode to; null texts have no tokens and stay null."""
     ship_library(spark)
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ids = temporary_name(docs, "token_ids")
     encoded = docs.withColumn(ids, bpe.encode_text(spark, F.col("text"), rank_file))
-    return encoded.withColumn("text", F.decode(bpe.decode_tokens(spark, F.col(ids), rank_file), "UTF-8"))
+    decoded = F.decode(bpe.decode_tokens(spark, F.col(ids), rank_file), "UTF-8")
+    return encoded.withColumn("text", F.when(F.col("text").isNotNull(), decoded))
 
 
 STAGES = [

@@ -34,10 +34,10 @@ from pyspark.sql import functions as F
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_PIECE = 256
-CACHED_WORDS = 600_000
-PIECES_PER_QUERY = 50_000
-CHARS_PER_SLICE = 4_000_000
-TOKENS_PER_SLICE = 1_000_000
+CACHED_WORDS = 200_000
+PIECES_PER_QUERY = 5_000
+CHARS_PER_SLICE = 1_000_000
+TOKENS_PER_SLICE = 250_000
 
 ENCODE_SQL = """
 WITH RECURSIVE parse(piece, tokens) USING KEY (piece) AS (

@@ -10,7 +10,9 @@ all others, so no repeated window is missed between them.
 How it is spread out: every window of words has an anchor, the least hash of
 the four-word runs inside it, and blocks are ranges of anchors. Equal windows
 have equal anchors and so meet in one block, and neighbouring windows mostly
-share an anchor, which is then sent once with four bytes for each window. What
+share an anchor, so their document and place are sent once with 80 bits of hash
+for each window: enough that no two different windows are expected to be taken
+for equal, even among the billions that share one anchor. What
 is repeated within one batch of documents is settled there; a passage that a
 third of all documents hold reaches its block once per batch.
 
@@ -35,8 +37,8 @@ ANCHOR_WORDS = 4
 #: Words of a document batch that are looked at together.
 BATCH_WORDS = 1_000_000
 
-INDEX_TYPE = "block int, docs binary, starts binary, lengths binary, anchors binary, prints binary"
-INDEX_SCHEMA = pa.schema([("block", pa.int32()), *((name, pa.binary()) for name in ("docs", "starts", "lengths", "anchors", "prints"))])
+INDEX_TYPE = "block int, docs binary, starts binary, lengths binary, prints binary, checks binary"
+INDEX_SCHEMA = pa.schema([("block", pa.int32()), *((name, pa.binary()) for name in ("docs", "starts", "lengths", "prints", "checks"))])
 FACTOR_TYPE = "doc_id bigint, start int, length int"
 FACTOR_SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("length", pa.int32())])
 
@@ -51,13 +53,13 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values[:count]
 
 
-def later_repeats(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Marks the keys that also occur with a smaller document."""
-    order = np.lexsort((docs, keys))
-    keys, docs = keys[order], docs[order]
-    opens = np.r_[True, keys[1:] != keys[:-1]]
+def later_repeats(prints: np.ndarray, checks: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Marks the windows, each a print and a check, that also occur with a smaller document."""
+    order = np.lexsort((docs, checks, prints))
+    prints, checks, docs = prints[order], checks[order], docs[order]
+    opens = np.r_[True, (prints[1:] != prints[:-1]) | (checks[1:] != checks[:-1])]
     first = docs[opens][np.cumsum(opens) - 1]
-    marks = np.empty(len(keys), bool)
+    marks = np.empty(len(prints), bool)
     marks[order] = docs > first
     return marks
 
@@ -69,7 +71,7 @@ def runs_of(*changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def index_batch(ids: np.ndarray, words: list[np.ndarray], width: int, blocks: int) -> Iterator[pa.RecordBatch]:
-    """Index rows of some documents, and rows without anchors for repeats among them."""
+    """Index rows of some documents, and rows without prints for repeats among them."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     hashes = np.concatenate(words)
     if len(hashes) < width:
@@ -80,11 +82,12 @@ def index_batch(ids: np.ndarray, words: list[np.ndarray], width: int, blocks: in
     at = np.flatnonzero(room[: len(hashes) - width + 1])
     if not len(at):
         return
-    windows = hash_runs(hashes, width)[at]
+    prints = hash_runs(hashes, width)[at]
+    checks = hash_runs(mix(hashes), width)[at].astype(np.uint16)
     anchor_words = min(ANCHOR_WORDS, width)
     anchors = sliding_min(hash_runs(hashes, anchor_words), width - anchor_words + 1)[at]
     doc, place = doc[at], place[at]
-    repeated = later_repeats(windows, doc)
+    repeated = later_repeats(prints, checks, doc)
 
     columns = []
     if repeated.any():
@@ -92,36 +95,36 @@ def index_batch(ids: np.ndarray, words: list[np.ndarray], width: int, blocks: in
         opens, sizes = runs_of(d[1:] != d[:-1], p[1:] != p[:-1] + 1)
         block = int(d[0] % blocks)
         columns.append((block, d[opens].tobytes(), p[opens].tobytes(), sizes.astype(np.int32).tobytes(), None, None))
-    d, p, a, w = (x[~repeated] for x in (doc, place, anchors, windows))
+    d, p, a, prints, checks = (x[~repeated] for x in (doc, place, anchors, prints, checks))
     if len(d):
         opens, sizes = runs_of(d[1:] != d[:-1], p[1:] != p[:-1] + 1, a[1:] != a[:-1])
         block = (mix(a[opens]) % np.uint64(blocks)).astype(np.int32)
         order = np.argsort(block, kind="stable")
         opens, sizes, block = opens[order], sizes[order], block[order]
         window_ends = np.cumsum(sizes)
-        prints = w[np.repeat(opens - window_ends + sizes, sizes) + np.arange(len(w))].astype(np.uint32)
+        by_block = np.repeat(opens - window_ends + sizes, sizes) + np.arange(len(d))
+        prints, checks = prints[by_block], checks[by_block]
         cuts, counts = runs_of(block[1:] != block[:-1])
-        d, p, a, sizes = d[opens], p[opens], a[opens], sizes.astype(np.int32)
+        d, p, sizes = d[opens], p[opens], sizes.astype(np.int32)
         for cut, count in zip(cuts.tolist(), counts.tolist()):
             part = slice(cut, cut + count)
-            part_prints = prints[window_ends[cut] - sizes[cut] : window_ends[cut + count - 1]]
-            columns.append((int(block[cut]), *(x[part].tobytes() for x in (d, p, sizes, a)), part_prints.tobytes()))
+            windows = slice(window_ends[cut] - sizes[cut], window_ends[cut + count - 1])
+            columns.append((int(block[cut]), *(x[part].tobytes() for x in (d, p, sizes)), prints[windows].tobytes(), checks[windows].tobytes()))
     yield pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*columns), INDEX_SCHEMA)], schema=INDEX_SCHEMA)
 
 
 def find_in_block(index: pa.Table) -> pa.Table:
     """Runs of windows in one block that a smaller document has too."""
     joined = lambda rows, name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
-    settled = index.filter(index["anchors"].is_null())
-    index = index.filter(index["anchors"].is_valid())
+    settled = index.filter(index["prints"].is_null())
+    index = index.filter(index["prints"].is_valid())
     found = [tuple(joined(settled, name, kind) for name, kind in (("docs", np.int64), ("starts", np.int32), ("lengths", np.int32)))]
     if index.num_rows:
         sizes = joined(index, "lengths", np.int32)
         doc = np.repeat(joined(index, "docs", np.int64), sizes)
         run = np.repeat(np.arange(len(sizes)), sizes)
         place = joined(index, "starts", np.int32)[run] + (np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
-        keys = mix(joined(index, "anchors", np.uint64)[run] + mix(joined(index, "prints", np.uint32).astype(np.uint64)))
-        repeated = later_repeats(keys, doc)
+        repeated = later_repeats(joined(index, "prints", np.uint64), joined(index, "checks", np.uint16), doc)
         if repeated.any():
             doc, place, run = doc[repeated], place[repeated], run[repeated]
             opens, sizes = runs_of(run[1:] != run[:-1], place[1:] != place[:-1] + 1)

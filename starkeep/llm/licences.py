@@ -1,11 +1,13 @@
 """Which licence each file of a source tree is under.
 
 Licence notices, in file headers and in licence files, are compared with
-template notices by the cosine of their TF-IDF weights. A file that states no
-licence inherits from the nearest directory above it that has a licence file.
+template notices by the cosine of their TF-IDF weights. Each passage of a file
+is compared by itself and the closest one counts, so neither a long licence text
+nor other talk of permissions hides a notice. A file that states no licence
+inherits from the nearest directory above it that has a licence file.
 
-Everything is built-in DataFrame functions. Only lines that speak of licensing
-are weighed, so the work after the scan grows with the notices. Files with a
+Everything is built-in DataFrame functions. Only passages that speak of
+licensing are weighed, so the work after the scan grows with the notices. Files with a
 null path are reported by their own notice only; null and empty texts state
 nothing; of several licence files in one directory the most similar counts,
 then the first by licence name.
@@ -13,12 +15,16 @@ then the first by licence name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections import Counter
+from math import log, sqrt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.llm.common import stored
+from starkeep.llm.common import stored, temporary_name
 
-#: Template notices: how each licence is usually stated, and the opening words of its text.
+#: Template notices: how each licence is usually stated, and the title or opening words of its text.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
@@ -40,43 +46,88 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under the Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL-3.0", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("GPL-1.0", "GNU General Public License Version 1, February 1989"),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
 ]
-#: A line that speaks of licensing.
-NOTICE_LINE = r"(?i)licen[sc]e|permission|redistribut|public domain|creative commons"
+#: A passage that speaks of licensing.
+NOTICE = r"(?i)licen[sc]e|permission|redistribut|public\W+domain|creative\W+commons"
+#: Passages are up to so many neighbouring pieces; a piece ends with its line or sentence.
+PASSAGE_PIECES = 3
+PIECE_END = r"\R|(?<=[.;:!?])\s+"
+#: Version numbers stay whole.
+WORD = r"[a-z]+[0-9]*|[0-9]+(?:\.[0-9]+)*"
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-][a-z0-9.-]*)?$"
 SIMILARITY = 0.6
 
 
-def notice_words(text: Column) -> Column:
-    """The lower-cased words of a text's licensing lines; version numbers stay whole."""
-    lines = F.filter(F.split(text, "\r?\n"), lambda line: line.rlike(NOTICE_LINE))
-    return F.regexp_extract_all(F.lower(F.array_join(lines, " ")), F.lit(r"[a-z]+[0-9]*|[0-9]+(?:\.[0-9]+)*"), F.lit(0))
+def notice_passages(text: Column) -> Column:
+    """The lower-cased words of each passage that speaks of licensing, sorted."""
+    pieces = F.filter(F.split(text, PIECE_END), lambda piece: piece.rlike("[A-Za-z0-9]"))
+    passages = [pieces]
+    for skipped in range(1, PASSAGE_PIECES):
+        following = F.slice(pieces, F.lit(skipped + 1), F.size(pieces))
+        passages.append(F.zip_with(passages[-1], following, lambda passage, piece: F.concat_ws(" ", passage, piece)))
+    notices = F.filter(F.concat(*passages), lambda passage: passage.rlike(NOTICE))
+    return F.transform(F.array_distinct(notices), lambda notice: F.array_sort(F.regexp_extract_all(F.lower(notice), F.lit(WORD), F.lit(0))))
 
 
-def weighed(notices: DataFrame, inverse: DataFrame) -> DataFrame:
-    """(key, word, weight): TF-IDF weights of each key's words, of unit length."""
-    counts = notices.select("key", F.explode("words").alias("word")).groupBy("key", "word").agg(F.count("*").alias("uses"))
-    weights = counts.join(inverse, "word", "left").withColumn("weight", F.col("uses") * F.coalesce("idf", F.lit(1.0)))
-    length = weights.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    return weights.join(length, "key").select("key", "word", (F.col("weight") / F.col("length")).alias("weight"))
+def template_weights() -> tuple[dict[str, float], list[dict[str, float]]]:
+    """How telling each word of the templates is, and each template's TF-IDF weights, of unit length."""
+    counts = [Counter(re.findall(WORD, text.lower())) for _, text in TEMPLATES]
+    uses = Counter(word for words in counts for word in words)
+    telling = {word: 1 + log(len(TEMPLATES) / n) for word, n in uses.items()}
+    weights = [{word: n * telling[word] for word, n in words.items()} for words in counts]
+    lengths = [sqrt(sum(weight**2 for weight in words.values())) for words in weights]
+    return telling, [{word: weight / length for word, weight in words.items()} for words, length in zip(weights, lengths)]
 
 
-def match_notices(notices: DataFrame, spark: SparkSession, similarity: float = SIMILARITY) -> DataFrame:
-    """(key, licence, similarity) for the distinct notices that resemble a template.
+def stated_licence(text: Column, similarity: float = SIMILARITY) -> Column:
+    """A struct of ``similarity`` and ``licence`` of the template closest to any passage; null if none is close.
 
-    ``notices`` has ``key`` and ``words``. Words are weighted by how few
-    templates have them; words of no template lower the cosine by their number.
+    Words are weighted by how few templates have them; words of no template
+    lower the cosine by their number.
     """
-    named = [(number, licence, text) for number, (licence, text) in enumerate(TEMPLATES)]
-    templates = spark.createDataFrame(named, "key int, licence string, text string")
-    names = templates.select(F.col("key").alias("template"), "licence")
-    templates = templates.select("key", notice_words(F.col("text")).alias("words"))
-    uses = templates.select("key", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("*").alias("templates"))
-    inverse = uses.select("word", (1 + F.log(F.lit(len(TEMPLATES)) / F.col("templates"))).alias("idf"))
-    known = weighed(templates, inverse).select(F.col("key").alias("template"), "word", F.col("weight").alias("usual"))
-    cosine = weighed(notices, inverse).join(known, "word").groupBy("key", "template").agg(F.sum(F.col("weight") * F.col("usual")).alias("cosine"))
-    closest = cosine.join(names, "template").groupBy("key").agg(F.max(F.struct("cosine", "licence")).alias("best"))
-    return closest.where(F.col("best.cosine") >= similarity).select("key", "best.licence", F.col("best.cosine").alias("similarity"))
+    telling, templates = template_weights()
+    weight_of = F.create_map(*(F.lit(x) for pair in telling.items() for x in pair))
+    products = {word: [weight * template.get(word, 0.0) for template in templates] for word, weight in telling.items()}
+    products_of = F.create_map(*(F.lit(x) for pair in products.items() for x in pair))
+    nothing = F.lit([0.0] * len(TEMPLATES))
+    licences = F.lit([licence for licence, _ in TEMPLATES])
+
+    def add_word(sum_: Column, word: Column) -> Column:
+        # the n-th use of a word raises the square of its count by 2n - 1
+        n = F.when(word == sum_["word"], sum_["n"] + 2).otherwise(1)
+        return F.struct(word.alias("word"), n.alias("n"), (sum_["square"] + n * F.coalesce(F.try_element_at(weight_of, word), F.lit(1.0)) ** 2).alias("square"))
+
+    def closest(words: Column) -> Column:
+        start = F.struct(F.lit("").alias("word"), F.lit(1).alias("n"), F.lit(0.0).alias("square"))
+        length = F.aggregate(words, start, add_word, lambda sum_: F.sqrt(sum_["square"]))
+        known = F.filter(F.transform(words, lambda word: F.try_element_at(products_of, word)), F.isnotnull)
+        sums = F.aggregate(known, nothing, lambda sums, more: F.zip_with(sums, more, lambda a, b: a + b))
+        best = F.array_max(F.zip_with(sums, licences, lambda product, licence: F.struct(product.alias("similarity"), licence.alias("licence"))))
+        return F.struct((best["similarity"] / length).alias("similarity"), best["licence"].alias("licence"))
+
+    best = F.array_max(F.transform(notice_passages(text), closest))
+    return F.when(text.rlike(NOTICE), F.get(F.filter(F.array(best), lambda found: found["similarity"] >= similarity), F.lit(0)))
 
 
 def find_licences(files: DataFrame) -> DataFrame:
@@ -85,12 +136,10 @@ def find_licences(files: DataFrame) -> DataFrame:
     ``found_in`` is the path of the file whose notice applies; all are null for
     files without any licence.
     """
-    spark = files.sparkSession
-    others = [name for name in files.columns if name.lower() not in {"text", "licence", "similarity", "found_in", "inherited", "key", "words"}]
-    # equal notices are one key, so a notice in a third of all files is weighed once
-    read = stored(files.select(*others, notice_words(F.col("text")).alias("words")).withColumn("key", F.sha2(F.array_join("words", " "), 256)), "notices")
-    distinct = read.where(F.size("words") > 0).select("key", "words").dropDuplicates(["key"])
-    stated = stored(read.drop("words").join(match_notices(distinct, spark), "key", "left").drop("key"), "stated-licences")
+    others = [name for name in files.columns if name.lower() not in {"text", "licence", "similarity", "found_in", "inherited"}]
+    notice = temporary_name(files, "notice")
+    closest = files.select(*others, stated_licence(F.col("text")).alias(notice))
+    stated = stored(closest.select(*others, f"{notice}.licence", f"{notice}.similarity"), "stated-licences")
 
     folder, name = F.regexp_extract("path", r"^(.*)/[^/]*$", 1), F.regexp_extract("path", r"([^/]*)$", 1)
     governing = (

@@ -50,8 +50,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind; null texts stay null."""
     ship_library(spark)
-    patterns = personal_data.learn_patterns(docs)
-    masked = docs.withColumn("text", personal_data.masked(F.col("text"), patterns))
+    announced = temporary_name(docs, "announced")
+    found = personal_data.with_announced(docs, personal_data.learn_patterns(docs), announced)
+    masked = found.withColumn("text", personal_data.masked(F.col("text"), F.col(announced))).drop(announced)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
 
 

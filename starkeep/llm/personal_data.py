@@ -8,19 +8,21 @@ their patterns in turn, and what trusted patterns surround is reported too.
 
 The votes run in Spark over a graph of patterns and instances, both aggregated
 before every shuffle, so a pattern that holds a third of all tokens is one row
-per task. Null and empty texts have no personal data.
+per task. Patterns stay in tables, so their number has no limit. Null and empty
+texts have no personal data.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.llm.common import stored
+from starkeep.llm.common import stored, temporary_name
 
 KINDS = ("email", "ip", "card", "phone")
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,fixed:boolean>>"
@@ -77,9 +79,11 @@ TOKEN = re.compile(r"[^\s=:]+[=:]?")
 PUNCTUATION = ".,;!?()[]{}<>\"'*=:|"
 SHORTEST, LONGEST, FEWEST_DIGITS = 6, 64, 4
 
-#: Patterns kept for scoring, most seeds first, and the distinct seeds each needs.
-PATTERN_LIMIT = 10_000
+#: The distinct seeds that a pattern needs to be scored.
 PATTERN_SEEDS = 3
+#: Bits of the sieve for word pairs, in bitmaps of the size that Spark builds.
+SIEVE_BITS = 1 << 24
+BITMAP_BITS = 1 << 15
 ROUNDS = 3
 TRUSTED = 0.5
 
@@ -120,27 +124,41 @@ def contexts(texts: pa.Array) -> pa.Array:
     )
 
 
-def count_patterns(documents: DataFrame, patterns: set[str]) -> DataFrame:
-    """How often each pattern's words occur anywhere, whatever follows them."""
+def sieve_of(patterns: DataFrame) -> bytes:
+    """A bit for the hash of each pattern: other words mostly meet a zero. Its size does not grow."""
+    bit = F.crc32(F.encode("pattern", "UTF-8")) % SIEVE_BITS + 1  # Spark's bitmaps count from 1
+    maps = patterns.groupBy(F.bitmap_bucket_number(bit).alias("number")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    sieve = bytearray(SIEVE_BITS // 8)
+    for row in maps.collect():
+        end = row.number * BITMAP_BITS // 8
+        sieve[end - BITMAP_BITS // 8 : end] = row.bits
+    return bytes(sieve)
+
+
+def count_patterns(documents: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``patterns`` with ``uses``: how often each pattern's words occur anywhere, whatever follows them."""
+    sieve = documents.sparkSession.sparkContext.broadcast(sieve_of(patterns))
 
     @F.arrow_udf("array<string>")
     def occurrences(texts: pa.Array) -> pa.Array:
-        found = []
+        bits, found = sieve.value, []
         for text in texts.to_pylist():
             words = TOKEN.findall((text or "").lower())
-            found.append([pair for pair in map(" ".join, zip(*(words[i:] for i in range(CONTEXT_WORDS)))) if pair in patterns])
+            pairs = map(" ".join, zip(*(words[i:] for i in range(CONTEXT_WORDS))))
+            found.append([pair for pair in pairs if bits[(at := crc32(pair.encode()) % SIEVE_BITS) >> 3] >> (at & 7) & 1])
         return pa.array(found, pa.list_(pa.string()))
 
-    return documents.select(F.explode(occurrences("text")).alias("pattern")).groupBy("pattern").agg(F.count("*").alias("uses"))
+    uses = documents.select(F.explode(occurrences("text")).alias("pattern")).groupBy("pattern").agg(F.count("*").alias("uses"))
+    return patterns.join(uses, "pattern")
 
 
-def learn_patterns(documents: DataFrame) -> dict[str, str]:
-    """Trusted patterns and the kind of data that they announce.
+def learn_patterns(documents: DataFrame) -> DataFrame:
+    """(pattern, announces): trusted patterns and the kind of data that they announce.
 
     Edges of the graph are (pattern, instance) pairs over the whole corpus. A
     pattern's trust is the summed score of its instances over all uses of its
     words; an instance's score is the chance that any of its patterns is right.
-    Seeds always score 1. At most ``PATTERN_LIMIT`` patterns reach the driver.
+    Seeds always score 1.
     """
     contexts_of = F.arrow_udf(contexts, "array<struct<pattern:string,instance:string,kind:string>>")
     edges = stored(
@@ -157,14 +175,10 @@ def learn_patterns(documents: DataFrame) -> dict[str, str]:
         .groupBy("pattern")
         .agg(F.max_by("kind", F.struct("seeds", "kind")).alias("announces"), F.sum("seeds").alias("seeds"))
         .where(F.col("seeds") >= PATTERN_SEEDS)
-        .orderBy(F.desc("seeds"), "pattern")
-        .limit(PATTERN_LIMIT)
+        .select("pattern", "announces")
     )
-    announces = {row.pattern: row.announces for row in seeded.collect()}
-    if not announces:
-        return {}
-    uses = stored(count_patterns(documents, set(announces)), "pattern-uses")
-    graph = edges.join(uses, "pattern")
+    known = stored(count_patterns(documents, stored(seeded, "seeded-patterns")), "pattern-uses")
+    graph = edges.join(known.select("pattern", "uses"), "pattern")
     score = F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)
     scored = graph.withColumn("score", score)
     for _ in range(ROUNDS):
@@ -174,49 +188,72 @@ def learn_patterns(documents: DataFrame) -> dict[str, str]:
             (1 - F.exp(F.sum(F.log(1 - F.least("trust", F.lit(0.999)))))).alias("vote")
         )
         scored = graph.join(votes, "instance").withColumn("score", F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.col("vote")))
-    return {row.pattern: announces[row.pattern] for row in trust.where(F.col("trust") >= TRUSTED).collect()}
+    return stored(known.join(trust.where(F.col("trust") >= TRUSTED), "pattern").select("pattern", "announces"), "trusted-patterns")
 
 
-def all_spans(text: str, patterns: dict[str, str]) -> list[tuple[int, int, int, bool]]:
-    """(start, kind number, end, fixed) of the fixed formats and of what ``patterns`` announce, in text order."""
-    spans = [(*span, True) for span in fixed_formats(text)]
-    if patterns:
-        spans += [
-            (start, KINDS.index(patterns[pattern]), end, False)
-            for pattern, start, end, kind in identifiers(text)
-            if kind is None and pattern in patterns
+def with_announced(documents: DataFrame, patterns: DataFrame, name: str) -> DataFrame:
+    """``documents`` with the column ``name``: spans of the identifiers of unknown format that ``patterns`` announce.
+
+    Spans are matched to texts by the texts' digest, so rows need no unique id;
+    null where nothing is announced.
+    """
+
+    @F.arrow_udf("array<struct<pattern:string,start:int,end:int>>")
+    def unknown(texts: pa.Array) -> pa.Array:
+        found = [
+            [{"pattern": p, "start": a, "end": b} for p, a, b, kind in identifiers(text or "") if p and kind is None]
+            for text in texts.to_pylist()
         ]
-    return sorted(spans)
+        return pa.array(found, pa.list_(pa.struct([("pattern", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
+
+    digest = temporary_name(documents, "text_digest")
+    of_text = F.unhex(F.sha2("text", 256))
+    spans = (
+        documents.select(of_text.alias(digest), unknown("text").alias("found"))
+        .select(digest, F.explode("found").alias("found"))
+        .select(digest, "found.*")
+        .join(patterns, "pattern")
+        .groupBy(digest)
+        .agg(F.collect_set(F.struct("start", "end", F.col("announces").alias("kind"))).alias(name))
+    )
+    # stored, so that few spans are broadcast and the texts stay where they are
+    return documents.withColumn(digest, of_text).join(stored(spans, "announced-spans"), digest, "left").drop(digest)
 
 
-def personal_spans(text: Column, patterns: dict[str, str]) -> Column:
-    """Spans in text order: the fixed formats (``fixed`` is true), and identifiers that ``patterns`` announce."""
+def all_spans(text: str, announced: list[dict] | None) -> list[tuple[int, int, int, bool]]:
+    """(start, kind number, end, fixed) of the fixed formats and of the ``announced`` spans, in text order."""
+    spans = [(*span, True) for span in fixed_formats(text)]
+    return sorted(spans + [(span["start"], KINDS.index(span["kind"]), span["end"], False) for span in announced or ()])
+
+
+def personal_spans(text: Column, announced: Column) -> Column:
+    """Spans in text order: the fixed formats (``fixed`` is true), and those of ``with_announced``."""
     fields = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("fixed", pa.bool_())]
 
     @F.arrow_udf(SPAN_TYPE)
-    def find(texts: pa.Array) -> pa.Array:
+    def find(texts: pa.Array, announced: pa.Array) -> pa.Array:
         found = [
-            [{"kind": KINDS[kind], "start": a, "end": b, "fixed": fixed} for a, kind, b, fixed in all_spans(text or "", patterns)]
-            for text in texts.to_pylist()
+            [{"kind": KINDS[kind], "start": a, "end": b, "fixed": fixed} for a, kind, b, fixed in all_spans(text or "", more)]
+            for text, more in zip(texts.to_pylist(), announced.to_pylist())
         ]
         return pa.array(found, pa.list_(pa.struct(fields)))
 
-    return find(text)
+    return find(text, announced)
 
 
-def masked(text: Column, patterns: dict[str, str]) -> Column:
+def masked(text: Column, announced: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlapping spans become one."""
 
     @F.arrow_udf("string")
-    def mask(texts: pa.Array) -> pa.Array:
+    def mask(texts: pa.Array, announced: pa.Array) -> pa.Array:
         out = []
-        for text in texts.to_pylist():
+        for text, more in zip(texts.to_pylist(), announced.to_pylist()):
             parts, done = [], 0
-            for start, kind, end, _ in all_spans(text, patterns) if text else ():
+            for start, kind, end, _ in all_spans(text, more) if text else ():
                 if start >= done:
                     parts += [text[done:start], f"<{KINDS[kind]}>"]
                 done = max(done, end)
             out.append("".join([*parts, text[done:]]) if parts else text)
         return pa.array(out, pa.string())
 
-    return mask(text)
+    return mask(text, announced)

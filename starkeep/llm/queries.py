@@ -71,8 +71,8 @@ def count_of_kind(spans: Column, kind: str) -> Column:
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of personal data in every document: fixed formats, and identifiers found by context."""
     documents = open_table(spark, data_dir, "documents").select("doc_id", "text")
-    patterns = personal_data.learn_patterns(documents)
-    found = documents.select("doc_id", personal_data.personal_spans(F.col("text"), patterns).alias("spans"))
+    announced = personal_data.with_announced(documents, personal_data.learn_patterns(documents), "announced")
+    found = announced.select("doc_id", personal_data.personal_spans(F.col("text"), F.col("announced")).alias("spans"))
     fixed = F.filter("spans", lambda s: s["fixed"])
     counts = [count_of_kind(fixed, kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select(

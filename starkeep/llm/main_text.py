@@ -28,8 +28,10 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 NAME_WORD = re.compile(r"[a-z]{2,}")
 
-#: Elements whose text is never shown as text.
-HIDDEN = {"script", "style", "head", "title", "template", "noscript", "iframe", "svg", "textarea", "select", "button", "object"}
+#: Elements whose text is never shown as text. What a head may hold is hidden by itself, so a head needs no end tag.
+HIDDEN = {"script", "style", "title", "template", "noscript", "iframe", "svg", "textarea", "select", "button", "object"}
+#: Hidden elements that hold code, and those that end where the next of their kind starts.
+CODE, NOT_NESTED = {"script", "style"}, {"button", "select", "noscript"}
 #: Elements that hold nothing.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that flow within a block.
@@ -53,6 +55,20 @@ def leaf_blocks(page: str) -> list[Block]:
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
     linked = in_link = 0
+    never_closed: set[str] = set()
+
+    def after_hidden(name: str, at: int) -> int:
+        """Where a hidden element ends; without an end tag only its start tag is hidden, or code up to its parent's end."""
+        if name not in never_closed:
+            end = re.compile(rf"<(/{'?' if name in NOT_NESTED else ''}){re.escape(name)}(?:\s[^>]*)?>", re.I).search(page, at)
+            if end:
+                return end.end() if end[1] else at
+            never_closed.add(name)
+        if name not in CODE:
+            return at
+        parent = re.escape(stack[-1][0]) if stack else "html"
+        end = re.compile(rf"</(?:{parent}|head)\s*>|<body\b", re.I).search(page, at)
+        return end.start() if end else len(page)
 
     def flush() -> None:
         nonlocal linked
@@ -76,14 +92,15 @@ def leaf_blocks(page: str) -> list[Block]:
             continue
         name, closing = tag[2].lower(), bool(tag[1])
         if name in HIDDEN and not closing:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            at = after_hidden(name, at)
             continue
         if name == "a":
             in_link = 0 if closing else 1
         if name in INLINE:
             continue
         flush()
+        if name == "head":
+            continue
         if closing:
             if any(name == open_name for open_name, _ in stack):
                 while stack.pop()[0] != name:

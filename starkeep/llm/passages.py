@@ -1,14 +1,11 @@
-"""Passages that repeat across documents, by relative Lempel-Ziv parsing.
+"""Passages that repeat across documents, by hashed windows of words.
 
-The reference of a document is the text of all documents with smaller ids. It
-is indexed in blocks, and a document is factored against every block that can
-know its words: a factor is a longest run of words that continues to occur in
-the reference, and factors of at least ``window_words`` words are duplicate
-spans. Windows that reach over the boundary of two factors are looked up like
-all others, so no repeated window is missed between them.
+Every window of ``window_words`` words that a document with a smaller id has too
+is a repeat, wherever it starts. Neighbouring repeats are joined into runs, and
+the words that a run covers are a duplicate span.
 
 How it is spread out: every window of words has an anchor, the least hash of
-the four-word runs inside it, and blocks are ranges of anchors. Equal windows
+the four-word runs inside it, and anchors are dealt to blocks by their hash. Equal windows
 have equal anchors and so meet in one block, and neighbouring windows mostly
 share an anchor, so their document and place are sent once with 80 bits of hash
 for each window: enough that no two different windows are expected to be taken
@@ -156,7 +153,7 @@ def repeated_windows(documents: DataFrame, window_words: int = WINDOW_WORDS) ->
 
 
 def duplicate_spans(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``documents`` with ``spans``: (start, end) word ranges, end exclusive, of all long enough factors.
+    """``documents`` with ``spans``: (start, end) word ranges, end exclusive, of all repeated windows.
 
     Spans may touch or overlap; null where a document repeats nothing.
     """

@@ -60,6 +60,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def labelled_sample(labels: DataFrame, column: str, per_class: int) -> DataFrame:
+    """Up to ``per_class`` rows of each class 0 and 1 of ``column``: doc_id, the class, and ``turn``.
+
+    A hash of the id, ``turn``, decides who is in the sample, so it does not
+    change from run to run. Rows without a class are left out.
+    """
+    parts = [
+        labels.where(F.col(column) == value)
+        .select("doc_id", F.col(column).cast("int").alias(column), F.xxhash64("doc_id").alias("turn"))
+        .orderBy("turn", "doc_id")
+        .limit(per_class)
+        for value in (0, 1)
+    ]
+    return parts[0].union(parts[1])
+
+
 def temporary_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it (in any case)."""
     taken = {column.lower() for column in df.columns}

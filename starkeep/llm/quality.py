@@ -19,15 +19,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starkeep.llm.common import labelled_sample
+
 BLOCK_BYTES = 1000
 DICTIONARY_BYTES = 112_640
 #: Labelled rows per class that the dictionaries and the calibration are fitted on, half each.
 SAMPLE_PER_CLASS = 4000
-#: Characters of one labelled text that can enter a dictionary.
-SAMPLE_CHARS = 10_000
+#: Dictionaries are built from pieces of this many characters, up to so many per class, taken from all over the texts.
+PIECE_CHARS, PIECES_PER_CLASS = 1000, 20_000
 
 
 @dataclass
@@ -41,13 +43,27 @@ class QualityModel:
     scales: np.ndarray
 
 
-def build_dictionary(texts: list[str]) -> bytes:
-    """Train a dictionary, or join the texts where they are too few to train on."""
-    samples = [text.encode() for text in texts if text]
+def build_dictionary(pieces: list[str]) -> bytes:
+    """Train a dictionary, or join the pieces where they are too few to train on."""
+    samples = [piece.encode() for piece in pieces]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
-        return b"\n".join(samples)[:DICTIONARY_BYTES]
+        return b"\n".join(samples)
+
+
+def sample_pieces(texts: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` pieces of the texts of each ``quality``; ``texts`` has doc_id, quality and text.
+
+    Texts take turns, each with its pieces in random but fixed order. So every
+    part of a text can be chosen, and long texts do not crowd out short ones.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(PIECE_CHARS))
+    pieces = texts.select("doc_id", "quality", F.explode(F.transform(starts, lambda at: F.struct(at.alias("at"), F.substring("text", at, F.lit(PIECE_CHARS)).alias("piece")))).alias("p"))
+    turn = F.xxhash64("doc_id", "p.at")
+    pieces = pieces.withColumn("round", F.row_number().over(Window.partitionBy("doc_id").orderBy(turn)))
+    chosen = F.row_number().over(Window.partitionBy("quality").orderBy("round", turn))
+    return pieces.withColumn("chosen", chosen).where((F.col("chosen") <= most) & (F.col("p.piece") != "")).select("quality", "p.piece")
 
 
 class Compressors:
@@ -92,20 +108,12 @@ def train_quality(documents: DataFrame, labels: DataFrame, sample_per_class: int
     ``quality`` (1 good, 0 bad, null ignored). The sample is fixed by a hash of
     the id, so it does not change from run to run.
     """
-    picked = None
-    for quality in (0, 1):
-        part = (
-            labels.where(F.col("quality") == quality)
-            .select("doc_id", F.col("quality").cast("int").alias("quality"), F.xxhash64("doc_id").alias("turn"))
-            .orderBy("turn", "doc_id")
-            .limit(sample_per_class)
-        )
-        picked = part if picked is None else picked.union(part)
+    picked = labelled_sample(labels, "quality", sample_per_class)
     # at most 2 * sample_per_class ids
     sample = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     for_dictionary = F.abs(F.col("turn")) % 2 == 0
-    rows = sample.where(for_dictionary).select("quality", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect()
-    texts = {q: [row.text for row in rows if row.quality == q and row.text] for q in (0, 1)}
+    rows = sample_pieces(sample.where(for_dictionary), PIECES_PER_CLASS).collect()
+    texts = {q: [row.piece for row in rows if row.quality == q] for q in (0, 1)}
     if not texts[0] or not texts[1]:
         share = picked.agg(F.avg("quality")).first()[0]
         return QualityModel(b"", b"", np.array([0.5 if share is None else share]), np.empty(0), np.empty(0))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starkeep.llm import (
     bpe,
     decontamination,
+    divergence,
     language_model,
     main_text,
     near_duplicates,
@@ -21,10 +22,13 @@ from starkeep.llm import (
     personal_data,
     pivot_index,
     quality,
+    resampling,
+    toxicity,
 )
 from starkeep.llm.common import fold_of, open_table
 
 QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.5
 TRAINING_PAGES = 600
 
 
@@ -129,3 +133,22 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     sound = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     vectors = open_table(spark, data_dir, "embeddings").select("vec_id", F.when(sound, whole).alias("vector"))
     return pivot_index.nearest(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, from labels of four fifths of the ids."""
+    documents = open_table(spark, data_dir, "documents")
+    held_out = fold_of(F.col("doc_id"), 5) == 0
+    model = toxicity.train_toxicity(documents, open_table(spark, data_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXICITY_THRESHOLD).cast("int"))
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those whose words resemble the benchmark's with greater chance."""
+    return resampling.resample(open_table(spark, data_dir, "documents"), open_table(spark, data_dir, "benchmark"))
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and which terms stand out in each."""
+    return divergence.source_divergence(open_table(spark, data_dir, "documents"))

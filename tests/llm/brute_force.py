@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from zlib import crc32
 
 
 def sha(text: str) -> str:
@@ -110,3 +112,48 @@ def without_repeats(documents: list, width: int = 13) -> list[tuple]:
         kept = [word for i, word in enumerate(words) if i not in gone]
         out.append((doc_id, len(words), len(gone), sha(" ".join(kept))))
     return out
+
+
+def drawn_like(documents: list, targets: list[str | None], percent: int = 10, least_words: int = 20, buckets: int = 10_000) -> set[tuple]:
+    """(doc_id, n_features, weight, score, rank) of every document."""
+    words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
+    bucket = lambda word: crc32(word.encode()) % buckets
+    features = {doc_id: [bucket(word) for word in words(text)] for doc_id, text in documents}
+    s, t = Counter(b for found in features.values() for b in found), Counter(bucket(word) for text in targets for word in words(text))
+    gain = [
+        math.floor(1000 * math.log((t[b] + 1) * (s.total() + buckets) / ((s[b] + 1) * (t.total() + buckets)))) for b in range(buckets)
+    ]
+    rows = {}
+    for doc_id, found in features.items():
+        weight = sum(gain[b] for b in found) // len(found) if found else 0
+        h = int(sha(f"2024:{doc_id}")[:8], 16)
+        rows[doc_id] = len(found), weight, weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 4294967296)))
+    able = sorted((doc_id for doc_id in rows if rows[doc_id][0] >= least_words), key=lambda doc_id: (-rows[doc_id][2], doc_id))
+    rank = {doc_id: i + 1 for i, doc_id in enumerate(able[: percent * len(able) // 100])}
+    return {(doc_id, *row, rank.get(doc_id)) for doc_id, row in rows.items()}
+
+
+def compared_sources(documents: list, least_documents: int = 30) -> set[tuple]:
+    """(lang, source, part, item, value, rank) for rows of (lang, source, text)."""
+    counts, held = defaultdict(Counter), defaultdict(Counter)
+    for lang, source, text in documents:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lower(text))
+        counts[lang or "", source or ""].update(terms)
+        held[lang or ""].update(set(terms))
+    out = set()
+    for lang in held:
+        kept = [term for term, n in held[lang].items() if n >= least_documents]
+        groups = {source: [counts[lang, source][term] for term in kept] for of, source in counts if of == lang}
+
+        def shares(found: list[int]) -> list[int]:
+            whole = sum(found) + 5 * len(kept)
+            return [1 + 1_000_000_000 * (n + 5) // whole for n in found]
+
+        p = {source: shares(found) for source, found in groups.items()}
+        q = shares([sum(column) for column in zip(*groups.values())])
+        for source in groups:
+            pairs = [(-sum(abs(a - b) for a, b in zip(p[source], p[other])), other) for other in groups if other != source]
+            terms = [(b - a, term) for term, n, a, b in zip(kept, groups[source], p[source], q) if n and a > b]
+            for part, found in ("pair", sorted(pairs)), ("term", sorted(terms)[:50]):
+                out |= {(lang, source, part, item, -value, rank + 1) for rank, (value, item) in enumerate(found)}
+    return out

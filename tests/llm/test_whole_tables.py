@@ -109,6 +109,30 @@ def test_quality_on_held_out_labels(spark, medium_dir):
     assert sum(predicted == label for predicted, label in judged) / len(judged) > 0.9
 
 
+def test_toxicity_on_held_out_labels(spark, medium_dir):
+    labels = {row.doc_id: row.toxic for row in spark.read.parquet(f"{medium_dir}/labels.parquet").collect()}
+    judged = [
+        (row.predicted, labels[row.doc_id])
+        for row in queries.score_toxicity(spark, medium_dir).collect()
+        if row.held_out and labels.get(row.doc_id) is not None
+    ]
+    assert sum(predicted == label for predicted, label in judged) / len(judged) > 0.9
+    assert any(predicted for predicted, _ in judged)
+
+
+def test_draw_like_benchmark(spark, medium_dir):
+    items = [row.text for row in spark.read.parquet(f"{medium_dir}/benchmark.parquet").collect()]
+    found = queries.draw_like_benchmark(spark, medium_dir).collect()
+    assert set(map(tuple, found)) == brute_force.drawn_like(texts_in(spark, medium_dir), items)
+
+
+def test_source_differences(spark, medium_dir):
+    rows = spark.read.parquet(f"{medium_dir}/documents.parquet").select("lang", "source", "text").collect()
+    found = rows_of(queries.compare_sources(spark, medium_dir))
+    assert found == Counter(brute_force.compared_sources(rows))
+    assert {part for _, _, part, _, _, _ in found} == {"pair", "term"}
+
+
 def test_main_text_of_pages(spark, medium_dir):
     pages = {row.page_id: row.html for row in spark.read.parquet(f"{medium_dir}/pages.parquet").collect()}
     found = queries.extract_main_text(spark, medium_dir).collect()

@@ -26,8 +26,13 @@ LEAST_QUALITY = 0.5
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the compression classifier rejects; empty texts are judged like others."""
+    """Drop documents that the compression classifier rejects; empty texts are judged like others.
+
+    Where the labels are too few to train it, all documents stay.
+    """
     model = quality.train_quality(docs, open_table(spark, sf_dir, "labels"))
+    if not model.good:
+        return docs
     score = temporary_name(docs, "quality_score")
     return docs.withColumn(score, quality.quality_score(F.col("text"), model)).where(F.col(score) >= LEAST_QUALITY).drop(score)
 
@@ -61,9 +66,10 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     ship_library(spark)
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ids = temporary_name(docs, "token_ids")
-    encoded = docs.withColumn(ids, bpe.encode_text(spark, F.col("text"), rank_file))
-    decoded = F.decode(bpe.decode_tokens(spark, F.col(ids), rank_file), "UTF-8")
-    return encoded.withColumn("text", F.when(F.col("text").isNotNull(), decoded))
+    tokens = temporary_name(docs, "tokens")
+    encoded = docs.withColumn(tokens, bpe.round_trip(spark, F.col("text"), rank_file))
+    decoded = F.when(F.col("text").isNotNull(), F.decode(F.col(tokens)["decoded"], "UTF-8"))
+    return encoded.withColumn("text", decoded).withColumn(ids, F.col(tokens)["ids"]).drop(tokens)
 
 
 STAGES = [

@@ -1,12 +1,13 @@
 """Order-dependent computations that stay distributed.
 
 A window with ``ORDER BY`` and no ``PARTITION BY`` moves every row into one
-task. The two operators here give the same answers without that:
+task. The operators here give the same answers without that:
 
 * ``number_rows`` is a global ``row_number()`` (dense, gap-free keys);
-* ``running_max_before`` is an exclusive running maximum.
+* ``running_max_before`` is an exclusive running maximum;
+* ``running_total_before`` is an exclusive running sum.
 
-Both range-partition the rows by the order columns (adaptive execution sizes
+All range-partition the rows by the order columns (adaptive execution sizes
 the ranges) and checkpoint them, so that the sampled range bounds, partition
 ids and positions are fixed. Each
 partition then reports one small summary (its row count or its maximum),
@@ -125,3 +126,28 @@ def running_max_before(
         .withColumn(out_col, F.greatest(F.col("_sk_local"), F.col(_CARRY)))
         .select(*columns, out_col)
     )
+
+
+def running_total_before(df: DataFrame, order: Sequence[str], value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` = sum of ``value_col`` over all rows that come earlier under ``order``.
+
+    ``order`` must be unique in ``df`` (aggregate first), and ``value_col`` a
+    whole number without NULLs; the first row gets 0.
+    """
+    exprs = _order_exprs(order)
+    columns = df.columns
+    frozen = materialize(_by_range(df, exprs, None).withColumn(_PID, F.spark_partition_id()))
+    sums = sorted((r[_PID], r["total"]) for r in frozen.groupBy(_PID).agg(F.sum(value_col).alias("total")).collect())
+    carries, total = [], 0
+    for pid, part in sums:
+        carries.append((pid, total))
+        total += part
+    carry_df = df.sparkSession.createDataFrame(carries, f"{_PID} int, {_CARRY} bigint")
+    earlier = Window.partitionBy(_PID).orderBy(*exprs).rowsBetween(Window.unboundedPreceding, -1)
+    local = F.coalesce(F.sum(value_col).over(earlier), F.lit(0))
+    return (
+        frozen.withColumn("_sk_local", local)
+        .join(F.broadcast(carry_df), _PID)
+        .withColumn(out_col, (F.col("_sk_local") + F.col(_CARRY)).cast("bigint"))
+        .select(*columns, out_col)
+    )

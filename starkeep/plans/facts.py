@@ -107,7 +107,10 @@ def load_fact(wh: Warehouse, silver: DataFrame) -> bool:
     """
     name = wh.table(FACT_NAME)
     exists = wh.exists(FACT_NAME)
-    span = int(table_property(wh.spark, name, SPAN_PROPERTY) if exists else wh.date_keys_per_partition)
+    span = table_property(wh.spark, name, SPAN_PROPERTY) if exists else wh.date_keys_per_partition
+    if span is None:
+        raise ValueError(f"{name} has no table property {SPAN_PROPERTY}: set it to the number of date keys in each partition")
+    span = int(span)
     block = F.floor(F.col("Date_Dim_Key") / F.lit(span)).cast("bigint")
     source = fact_rows(silver, stored_dimensions(wh)).withColumn(FACT_PARTITION, block)
     if not exists:
@@ -146,11 +149,6 @@ def load_fact(wh: Warehouse, silver: DataFrame) -> bool:
     return True
 
 
-def built_dimensions(silver: DataFrame) -> dict[str, DataFrame]:
-    """All four dimensions built from ``silver`` into empty dimensions (not stored)."""
-    return {s.name: build_dimension(silver, s) for s in DIMENSIONS}
-
-
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the four dimensions and the fact from all source rows; return the stored fact."""
     wh = Warehouse.scratch(spark, "fact")
@@ -163,7 +161,9 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver row with surrogate keys in place of its four business ids."""
     silver = sales_silver(spark, data_dir)
-    return keyed_silver(silver, built_dimensions(silver))
+    wh = Warehouse.scratch(spark, "star")
+    load_dimensions(wh, silver)
+    return keyed_silver(silver, stored_dimensions(wh))
 
 
 def composite_key_upsert_job(
@@ -171,10 +171,11 @@ def composite_key_upsert_job(
 ) -> DataFrame:
     """Merge a fact built above ``source_low`` into one built up to ``target_high``, then publish."""
     silver = sales_silver(spark, data_dir)
-    dims = built_dimensions(silver)
+    wh = Warehouse.scratch(spark, "fact-merge")
+    load_dimensions(wh, silver)
+    dims = stored_dimensions(wh)
     target = fact_rows(range_filter(silver, "Date_ID", None, target_high), dims)
     source = fact_rows(range_filter(silver, "Date_ID", source_low, None), dims)
-    wh = Warehouse.scratch(spark, "fact-merge")
     # The merge reads its source for the key check and on both sides: compute it once.
     wh.publish(merge_fact(target, materialize(source)), FACT_NAME)
     return spark.table(wh.table(FACT_NAME)).select(*FACT_COLUMNS)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("car_sales", "landing_lines", "water_mark", "dimension_loads")
+TABLES = ("car_sales", "landing_lines", "water_mark", "dimension_loads", "events")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

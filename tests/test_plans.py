@@ -51,3 +51,9 @@ def test_no_python_and_no_unbounded_single_task(spark, capsys, odd_dir, job):
     # its input is one partial row per task.
     for below in _single_partition_inputs(plan):
         assert "Aggregate" in below and ("partial_" in below or "merge_" in below), below
+
+
+def test_star_join_leaves_silver_in_place(spark, capsys, medium_dir):
+    plan = _plan(capsys, facts.star_join_job(spark, medium_dir))
+    assert plan.count("BroadcastHashJoin") == 4 and "Exchange hashpartitioning" not in plan
+    assert not any(name in plan for name in ("BranchName", "DealerName", "Product_Name"))

@@ -88,12 +88,12 @@ def encode_and_decode(spark: SparkSession, data_dir: str, rank_file: str | None
     """Token ids of every document and the text that they decode to, as digests."""
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     documents = open_table(spark, data_dir, "documents")
-    encoded = documents.select("doc_id", bpe.encode_text(spark, F.col("text"), rank_file).alias("ids"))
+    encoded = documents.select("doc_id", bpe.round_trip(spark, F.col("text"), rank_file).alias("tokens")).select("doc_id", "tokens.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         sha256_of_list(F.col("ids"), " ").alias("ids_sha256"),
-        F.sha2(bpe.decode_tokens(spark, F.col("ids"), rank_file), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -11,15 +11,17 @@ short:
   have one in common among all but the last ``threshold - 1``. Each class
   therefore posts only under its rarest pairs, and the long lists of
   widespread passages are skipped.
-* Links, not all pairs: a list first compares its members with one member, a
-  few times over; only members that are still in different groups are
-  compared with each other. Every link between groups is found, while a large
-  group of near copies costs a few comparisons for each member.
+* Links, not all pairs: a list first compares its members with its first one.
+  Only lists whose members are still in different groups are looked at again:
+  short ones pair by pair, long ones in blocks. A block counts the common
+  shingles of all its members at once by a matrix product, and returns one link
+  for each member of a group, never the pairs.
 
 A null or wordless text has an empty set and is a group by itself; a text
 shorter than a shingle is one shingle. Rows that repeat an id with other text
 are grouped by their own text. At the default threshold a pair of similarity
-0.8 is missed about once in 30,000 times, one above 0.85 practically never.
+0.8 is missed about once in 30,000 times, one above 0.85 practically never; a
+group is only split if all links between its parts are missed.
 """
 
 from __future__ import annotations
@@ -39,7 +41,12 @@ from starkeep.llm.word_hashes import hash_runs, hash_words, mix
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 COORDINATES = 64
-HEAD_ROUNDS = 3
+#: Members of a list that are compared pair by pair; longer lists go to blocks of about so many classes.
+SHORT_LIST, BLOCK_CLASSES = 20, 1500
+#: Coordinates by which classes of long lists meet: a pair of similarity 0.8 differs in all of them once in 400,000 times.
+BLOCK_COORDINATES = 8
+#: Shingles of a block that are counted together.
+SHINGLES_AT_ONCE = 4096
 
 _FACTORS = np.random.default_rng(64).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -102,14 +109,11 @@ def find_near_duplicates(
     sets = stored(shingle_sets(documents, lists.select("class").distinct(), shingle_words), "shingle-sets")
 
     groups = None
-    for turn in range(HEAD_ROUNDS + 1):
-        members = lists if groups is None else lists.join(groups, F.col("class") == F.col("node"), "left").select(
-            "key", "class", F.coalesce("component", "class").alias("group")
-        )
-        if groups is None:
-            members = members.withColumn("group", F.col("class"))
-        pairs = compare_with_heads(members, turn) if turn < HEAD_ROUNDS else compare_groups(members)
-        found = stored(confirmed(pairs, keyed, sets, threshold, percent), "links")
+    for compare in (with_heads, between_groups):
+        members = lists.withColumn("group", F.col("class"))
+        if groups is not None:
+            members = lists.join(groups, F.col("class") == F.col("node"), "left").select("key", "class", F.coalesce("component", "class").alias("group"))
+        found = stored(compare(members, keyed, sets, threshold, percent), "links")
         if not found.isEmpty():
             # earlier groups stand for all links that made them
             links = found if groups is None else found.union(groups)
@@ -158,24 +162,79 @@ def shingle_sets(documents: DataFrame, classes: DataFrame, width: int) -> DataFr
     return chosen.select("class", pack("text").alias("shingles")).dropDuplicates(["class"])
 
 
-def compare_with_heads(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each list's head with the members of other groups; every turn picks other heads."""
-    order = F.col("class") if turn == 0 else F.xxhash64("class", F.lit(turn))
-    heads = members.groupBy("key").agg(F.min(F.struct(order.alias("order"), "class", "group")).alias("head"))
-    return (
-        members.join(heads, "key")
-        .where("group <> head.group")
-        .select(F.least("class", "head.class").alias("a"), F.greatest("class", "head.class").alias("b"))
-        .distinct()
-    )
+def with_heads(members: DataFrame, keyed: DataFrame, sets: DataFrame, threshold: int, percent: int) -> DataFrame:
+    """Links of each list's first class with its other members."""
+    heads = members.groupBy("key").agg(F.min("class").alias("a"))
+    pairs = members.join(heads, "key").where("class <> a").select("a", F.col("class").alias("b")).distinct()
+    return confirmed(pairs, keyed, sets, threshold, percent)
+
+
+def between_groups(members: DataFrame, keyed: DataFrame, sets: DataFrame, threshold: int, percent: int) -> DataFrame:
+    """Links between members of a list that are in different groups."""
+    mixed = stored(mixed_lists(members), "mixed-lists")
+    short = members.join(mixed.where(F.col("members") <= SHORT_LIST).select("key"), "key", "left_semi")
+    other = short.select("key", F.col("class").alias("b"), F.col("group").alias("other"))
+    pairs = short.join(other, "key").where("class < b AND group <> other").select(F.col("class").alias("a"), "b").distinct()
+    long = members.join(mixed.where(F.col("members") > SHORT_LIST).select("key"), "key", "left_semi")
+    return confirmed(pairs, keyed, sets, threshold, percent).union(block_links(long.select("class", "group").distinct(), keyed, sets, percent))
+
 
+def mixed_lists(members: DataFrame) -> DataFrame:
+    """(key, members) of the lists whose members are in more than one group."""
+    groups = (F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("members"))
+    return members.groupBy("key").agg(*groups).where("least <> most").select("key", "members")
+
+
+def block_links(classes: DataFrame, keyed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links among ``classes`` (class, group) that agree in one of the first coordinates.
+
+    A list of more than ``BLOCK_CLASSES`` is divided, and every two parts meet once.
+    """
+    posted = classes.join(keyed, "class").select("class", "group", F.explode(F.slice("keys", 1, BLOCK_COORDINATES)).alias("key"))
+    parts = F.ceil(F.col("members") / BLOCK_CLASSES).cast("int")
+    own = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
+    meetings = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least("own", other).alias("one"), F.greatest("own", other).alias("two")))
+    routed = (
+        posted.join(mixed_lists(posted), "key").withColumn("parts", parts).withColumn("own", own)
+        .select("key", "class", F.explode(meetings).alias("at"))
+        .join(sets, "class")
+    )
 
-def compare_groups(members: DataFrame) -> DataFrame:
-    """Pairs of members that share a list but no group."""
-    mixed = members.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
-    left = members.join(mixed.select("key"), "key", "left_semi")
-    right = left.select("key", F.col("class").alias("b"), F.col("group").alias("other"))
-    return left.join(right, "key").where("class < b AND group <> other").select(F.col("class").alias("a"), "b").distinct()
+    def link(rows: pa.Table) -> pa.Table:
+        return links_within(rows["class"].to_numpy(), [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["shingles"]], percent)
+
+    return routed.select("key", "at.one", "at.two", "class", "shingles").groupBy("key", "one", "two").applyInArrow(link, "a bigint, b bigint").distinct()
+
+
+def links_within(classes: np.ndarray, sets: list[np.ndarray], percent: int) -> pa.Table:
+    """Of the groups that links form among ``sets``, each member with the group's first one."""
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, shingle, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = uses[shingle] > 1
+    owner, shingle = owner[shared], (np.cumsum(uses > 1) - 1)[shingle[shared]]
+    order = np.argsort(shingle, kind="stable")
+    owner, shingle = owner[order], shingle[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, SHINGLES_AT_ONCE):
+        part = slice(*np.searchsorted(shingle, [first, first + SHINGLES_AT_ONCE]))
+        holds = np.zeros((len(sets), SHINGLES_AT_ONCE), np.float32)
+        holds[owner[part], shingle[part] - first] = 1
+        common += holds @ holds.T
+    new = np.ones(len(sets), bool)
+    found: list[tuple[int, int]] = []
+    for start in range(len(sets)):
+        waiting = [start] if new[start] else []
+        new[start] = False
+        while waiting:
+            one = waiting.pop()
+            both = common[one].astype(np.int64)
+            linked = np.flatnonzero(new & (100 * both >= percent * (sizes + sizes[one] - both)))
+            new[linked] = False
+            waiting += linked.tolist()
+            found += [(start, other) for other in linked.tolist()]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": classes[a], "b": classes[b]})
 
 
 def confirmed(pairs: DataFrame, keyed: DataFrame, sets: DataFrame, threshold: int, percent: int) -> DataFrame:

@@ -15,6 +15,7 @@ texts have no personal data.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -84,6 +85,8 @@ PATTERN_SEEDS = 3
 #: Bits of the sieve for word pairs, in bitmaps of the size that Spark builds.
 SIEVE_BITS = 1 << 24
 BITMAP_BITS = 1 << 15
+#: Distinct word pairs that a task counts before it passes them on.
+COUNTED_PAIRS = 500_000
 ROUNDS = 3
 TRUSTED = 0.5
 
@@ -139,16 +142,25 @@ def count_patterns(documents: DataFrame, patterns: DataFrame) -> DataFrame:
     """``patterns`` with ``uses``: how often each pattern's words occur anywhere, whatever follows them."""
     sieve = documents.sparkSession.sparkContext.broadcast(sieve_of(patterns))
 
-    @F.arrow_udf("array<string>")
-    def occurrences(texts: pa.Array) -> pa.Array:
-        bits, found = sieve.value, []
-        for text in texts.to_pylist():
-            words = TOKEN.findall((text or "").lower())
-            pairs = map(" ".join, zip(*(words[i:] for i in range(CONTEXT_WORDS))))
-            found.append([pair for pair in pairs if bits[(at := crc32(pair.encode()) % SIEVE_BITS) >> 3] >> (at & 7) & 1])
-        return pa.array(found, pa.list_(pa.string()))
-
-    uses = documents.select(F.explode(occurrences("text")).alias("pattern")).groupBy("pattern").agg(F.count("*").alias("uses"))
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, counts = sieve.value, Counter()
+
+        def rows() -> pa.RecordBatch:
+            return pa.record_batch([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], ["pattern", "uses"])
+
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                words = TOKEN.findall((text or "").lower())
+                pairs = map(" ".join, zip(*(words[i:] for i in range(CONTEXT_WORDS))))
+                counts.update([pair for pair in pairs if bits[(at := crc32(pair.encode()) % SIEVE_BITS) >> 3] >> (at & 7) & 1])
+                if len(counts) > COUNTED_PAIRS:
+                    yield rows()
+                    counts.clear()
+        yield rows()
+
+    # each task sends a pair once, however often it occurs
+    counted = documents.select("text").mapInArrow(occurrences, "pattern string, uses bigint")
+    uses = counted.groupBy("pattern").agg(F.sum("uses").alias("uses"))
     return patterns.join(uses, "pattern")
 
 

@@ -38,11 +38,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group, once; documents without words or without an id all stay."""
+    """Keep the smallest id of each group, and of repeated rows one; documents without words or without an id all stay.
+
+    Rows that share an id but not their text all stay where one of them does.
+    """
     ship_library(spark)
     groups = near_duplicates.find_near_duplicates(docs)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    digest = temporary_name(docs, "text_digest")
+    kept = docs.join(first, "doc_id", "left_semi").withColumn(digest, F.sha2("text", 256)).dropDuplicates(["doc_id", digest]).drop(digest)
     return kept.unionByName(docs.where("doc_id IS NULL"))
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,19 +41,30 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data dfn em font i ins kbd
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+#: Ancestors that say nothing about what a block is.
+PLAIN = {"html", "body", "div", "p", "section", "span", "table", "tbody", "tr", "td", "center", "container", "wrapper", "row", "col", "page", "en", "de"}
+#: Ancestors that say less than those around them.
+MINOR = {"ul", "ol", "li", "h1", "h2", "h3"}
+
+
 @dataclass
 class Block:
-    """One leaf block: its text, how much of it is links, and its ancestors from the outside in."""
+    """One leaf block: its text, how much of it is links, the names of all its ancestors, and of the nearest telling one.
+
+    Blocks share the sets of names, so deeply nested pages take no more room than flat ones.
+    """
 
     text: str
     linked: int
-    path: tuple[tuple[str, ...], ...]
+    inside: frozenset[str]
+    near: frozenset[str]
 
 
 def leaf_blocks(page: str) -> list[Block]:
     """The non-empty leaf blocks of a page, in page order."""
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[tuple[str, frozenset[str], frozenset[str]]] = []
+    open_tags: Counter[str] = Counter()
     parts: list[str] = []
     linked = in_link = 0
     never_closed: set[str] = set()
@@ -70,11 +82,25 @@ def leaf_blocks(page: str) -> list[Block]:
         end = re.compile(rf"</(?:{parent}|head)\s*>|<body\b", re.I).search(page, at)
         return end.start() if end else len(page)
 
+    def around() -> tuple[frozenset[str], frozenset[str]]:
+        return stack[-1][1:] if stack else (frozenset(), frozenset(["none"]))
+
+    def enter(name: str, words: list[str]) -> None:
+        own = {name, *words} - PLAIN
+        inside, near = around()
+        stack.append((name, inside if own <= inside else inside | own, frozenset(own) if own - MINOR else near))
+        open_tags[name] += 1
+
+    def leave() -> str:
+        name = stack.pop()[0]
+        open_tags[name] -= 1
+        return name
+
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, linked, tuple(names for _, names in stack if names)))
+            blocks.append(Block(text, linked, *around()))
         parts.clear()
         linked = 0
 
@@ -102,33 +128,26 @@ def leaf_blocks(page: str) -> list[Block]:
         if name == "head":
             continue
         if closing:
-            if any(name == open_name for open_name, _ in stack):
-                while stack.pop()[0] != name:
+            if open_tags[name]:
+                while leave() != name:
                     pass
         elif name not in VOID:
             if name in CLOSES:
                 while stack and stack[-1][0] in CLOSES[name]:
-                    stack.pop()
+                    leave()
             found = NAMES.findall(tag[3]) if tag[3] else []
-            words = NAME_WORD.findall(" ".join(map("".join, found)).lower())
-            stack.append((name, (name, *words)))
+            enter(name, NAME_WORD.findall(" ".join(map("".join, found)).lower()))
     flush()
     return blocks
 
 
-#: Ancestors that say nothing about what a block is.
-PLAIN = {"html", "body", "div", "p", "section", "span", "table", "tbody", "tr", "td", "center", "container", "wrapper", "row", "col", "page", "en", "de"}
-
-
 def block_features(block: Block, at: int, count: int) -> list[str]:
     """Names of a block's features: its ancestors, nearest telling ancestor, and text."""
-    names = {name for element in block.path for name in element} - PLAIN
-    near = next((set(element) - PLAIN for element in reversed(block.path) if set(element) - PLAIN - {"ul", "ol", "li", "h1", "h2", "h3"}), {"none"})
     size = len(block.text)
     return [
         "bias",
-        *(f"in {name}" for name in names),
-        *(f"near {name}" for name in near),
+        *(f"in {name}" for name in block.inside),
+        *(f"near {name}" for name in block.near),
         f"length {min(size.bit_length(), 10)}",
         f"links {4 * min(block.linked, size) // size}",
         f"ends {block.text[-1] in '.!?:;\"'}",

@@ -13,7 +13,8 @@ blocks to each annulus, so neither side is ever gathered whole.
 Vectors that are null, or hold nulls, NaN or infinities take no part. Shorter
 vectors count as padded with zeros. Scores are exact up to 2^53. Equal scores
 are ranked by the smaller id, and queries with fewer than ``k`` candidates get
-them all.
+them all. Exact repetitions of a row count once; rows that share an id but not
+their vector are candidates by themselves, but never for that id's queries.
 """
 
 from __future__ import annotations
@@ -83,7 +84,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """
     spark = vectors.sparkSession
     sound = F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    rows = stored(vectors.where(sound).select("vec_id", "vector", is_query.alias("is_query")), "vectors")
+    rows = vectors.where(sound).select("vec_id", "vector", is_query.alias("is_query")).dropDuplicates(["vec_id", "vector"])
+    rows = stored(rows, "vectors")
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     width, longest, queries = rows.agg(F.max(F.size("vector")), F.max(squared), F.count_if("is_query")).first()
     result = "query_id bigint, vec_id bigint, score bigint"
@@ -113,7 +115,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         asking = np.flatnonzero(part.column("is_query").to_numpy(zero_copy_only=False).astype(bool))
         radii = np.full(len(asking), np.inf)
         for i, row in enumerate(asking):
-            scores = np.delete(own @ own[row], row)
+            scores = (own @ own[row])[ids != ids[row]]
             if len(scores) >= k:
                 # squared distance of the k-th best so far, a little widened against rounding
                 worst = np.partition(scores, len(scores) - k)[len(scores) - k]

@@ -26,3 +26,29 @@ def test_empty_benchmark(table_dir, spark, odd_documents):
     folder = table_dir(documents=odd_documents, benchmark=([], BENCHMARK))
     found = queries.find_benchmark_passages(spark, folder).collect()
     assert len(found) == len(odd_documents[0]) and not any(row.contaminated for row in found)
+
+
+CLASHING = "score string, rank int, words string, block int, term string, eligible boolean"
+
+
+def test_new_columns_and_odd_texts_in_scores_draws_and_comparisons(table_dir, spark, odd_documents):
+    """Extra columns named like the jobs' own do no harm, and odd texts get the results of the plain versions."""
+    rows, schema = odd_documents
+    wide = [(*row, None, 1, "w", 2, "t", False) for row in rows]
+    labels = [(3, 1, 1), (4, 0, 0), (5, None, None)]
+    folder = table_dir(
+        documents=(wide, f"{schema}, {CLASHING}"), benchmark=([("a", "one two three")], BENCHMARK), labels=(labels, "doc_id bigint, quality int, toxic int")
+    )
+    drawn = {tuple(row) for row in queries.draw_like_benchmark(spark, folder).collect() if row.doc_id is not None}
+    # the text without an id counts among the documents' words, but is not drawn
+    expected = brute_force.drawn_like([row[:2] for row in rows], ["one two three"], percent=10)
+    assert drawn == {row for row in expected if row[0] is not None}
+    compared = Counter(map(tuple, queries.compare_sources(spark, folder).collect()))
+    assert compared == Counter(brute_force.compared_sources([(row[2], row[3], row[1]) for row in rows]))
+    assert all(0 <= row.score <= 1 for row in queries.score_toxicity(spark, folder).collect())
+
+
+def test_empty_tables_in_scores_draws_and_comparisons(table_dir, spark, odd_documents):
+    folder = table_dir(documents=([], odd_documents[1]), benchmark=([], BENCHMARK), labels=([], "doc_id bigint, quality int, toxic int"))
+    for job in (queries.draw_like_benchmark, queries.compare_sources, queries.score_toxicity):
+        assert job(spark, folder).count() == 0

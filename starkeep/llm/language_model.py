@@ -4,15 +4,19 @@ Hidden states (topics, languages, kinds of text) follow each other and emit
 words. Word counts cover every training text. The most frequent words are
 symbols of their own; all others are grouped by their last letters, and a
 group's probability is shared among its words by their counts. Baum-Welch
-training starts on a small sample; its full rounds run over all training texts,
-with expected counts summed across partitions. Scores are exact: the scaled
-forward recursion over the whole text, not an approximation or a part of it.
+training sums expected counts across partitions. Its first rounds each take
+another share of the training texts, so that the states part early, and add to
+what the shares before have counted; its full rounds run over all training
+texts. Scores are exact: the scaled forward recursion over the whole text, not
+an approximation or a part of it.
 
 Only bounded tables reach the driver and the executors (``SYMBOLS`` emission
 rows, ``COUNTED_WORDS`` counts); the counts of all rarer words are joined.
 
 A text is its words, A-Z lower-cased, and one end mark; null and empty texts
 are the end mark alone. Without training texts every word is equally new.
+Training takes very long texts in pieces of ``TOKENS_AT_ONCE`` tokens, each like
+a text of its own, so that its memory is bounded; scoring does not.
 """
 
 from __future__ import annotations
@@ -33,7 +37,8 @@ SYMBOLS = 40_000
 COUNTED_WORDS = 200_000
 ENDINGS = 256
 ROUNDS = 2
-SAMPLE_TEXTS, SAMPLE_ROUNDS = 800, 8
+#: The first rounds take one of so many shares of the training texts each, and weigh earlier shares by ``KEPT``.
+SHARES, SHARE_ROUNDS, KEPT = 32, 8, 0.7
 #: Tokens whose forward and backward values are held at once.
 TOKENS_AT_ONCE = 400_000
 #: No word is empty, so the empty string marks the end of a text.
@@ -163,9 +168,34 @@ def updated(model: Model, start: np.ndarray, moves: np.ndarray, emit: np.ndarray
     return Model(model.symbols, model.counts, model.log_shares, model.total, model.distinct, start, moves, emit)
 
 
+def counted_by_state(model: Model, texts: DataFrame) -> np.ndarray:
+    """Expected counts of all ``texts``, one column a state: a row of starts, rows of moves, rows of symbols."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    names = [f"state_{i}" for i in range(STATES)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        sums = None
+        for batch in batches:
+            sequences = [model.encode(tokens_of(text.as_py())) for text in batch.column(0)]
+            pieces = [sequence[i : i + TOKENS_AT_ONCE] for sequence in sequences for i in range(0, len(sequence), TOKENS_AT_ONCE)]
+            part = expected_counts(model, pieces)
+            sums = part if sums is None else tuple(a + b for a, b in zip(sums, part))
+        if sums is not None:
+            rows = np.concatenate([sums[0][None], sums[1], sums[2]])
+            used = np.flatnonzero(rows.any(1))
+            yield pa.record_batch([pa.array(used), *(pa.array(column) for column in rows[used].T)], ["row", *names])
+
+    expected = texts.select("text").mapInArrow(count, ", ".join(["row bigint", *(f"{name} double" for name in names)]))
+    rows = expected.groupBy("row").agg(*(F.sum(name) for name in names)).toPandas().to_numpy()
+    sums = np.zeros((1 + STATES + len(model.emit), STATES))
+    sums[rows[:, 0].astype(int)] = rows[:, 1:]
+    shared.unpersist()
+    return sums
+
+
 def train(texts: DataFrame, counts: DataFrame, rounds: int = ROUNDS) -> Model:
     """Train on all ``texts`` (columns doc_id and text), whose ``word_counts`` are ``counts``."""
-    spark = texts.sparkSession
     total, distinct = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
     frequent = counts.orderBy(F.desc("uses"), "word").limit(COUNTED_WORDS).collect()
     symbols = {bytes(row.word): i for i, row in enumerate(frequent[:SYMBOLS])}
@@ -181,45 +211,24 @@ def train(texts: DataFrame, counts: DataFrame, rounds: int = ROUNDS) -> Model:
     usual[len(symbols) :] += 1
     usual /= usual.sum()
 
-    sample = [row.text for row in texts.orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(SAMPLE_TEXTS).collect()]
     draw = np.random.default_rng(11)
+    # every state starts from the corpus-wide shares, each word a little likelier in some states than in others
+    emit = usual[:, None] * (draw.random((len(usual), STATES)) + 0.5)
     model = Model(
         symbols, {bytes(row.word): row.uses for row in frequent}, np.log10(shares), total, distinct,
         np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.01 / (STATES - 1)) + np.eye(STATES) * (0.99 - 0.01 / (STATES - 1)),
-        np.repeat(usual[:, None], STATES, 1),
+        emit / emit.sum(0),
     )
-    sequences = [model.encode(tokens_of(text)) for text in sample]
-    # each state starts from the words of a few sample texts
-    seeds = np.zeros_like(model.emit)
-    for i, sequence in enumerate(sequences):
-        np.add.at(seeds[:, i % STATES], sequence, 1 + draw.random())
-    if sequences:
-        seeds *= draw.random(seeds.shape) + 0.5
-        model.emit = 0.5 * seeds / seeds.sum(0).clip(1) + 0.5 * usual[:, None]
-        for _ in range(SAMPLE_ROUNDS):
-            model = updated(model, *expected_counts(model, sequences), usual)
-    for _ in range(rounds if sequences else 0):
-        shared = spark.sparkContext.broadcast(model)
-        names = [f"state_{i}" for i in range(STATES)]
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = shared.value
-            sums = None
-            for batch in batches:
-                part = expected_counts(model, [model.encode(tokens_of(text.as_py())) for text in batch.column(0)])
-                sums = part if sums is None else tuple(a + b for a, b in zip(sums, part))
-            if sums is not None:
-                # rows below zero hold the starts and the moves
-                rows = np.concatenate([sums[0][None], sums[1], sums[2]])
-                used = np.flatnonzero(rows.any(1))
-                columns = [pa.array(used - 1 - STATES), *(pa.array(column) for column in rows[used].T)]
-                yield pa.record_batch(columns, ["symbol", *names])
-
-        expected = texts.select("text").mapInArrow(count, ", ".join(["symbol bigint", *(f"{name} double" for name in names)]))
-        rows = expected.groupBy("symbol").agg(*(F.sum(name) for name in names)).toPandas().to_numpy()
-        sums = np.zeros((1 + STATES + len(usual), STATES))
-        sums[rows[:, 0].astype(int) + 1 + STATES] = rows[:, 1:]
-        model = updated(model, sums[0], sums[1 : 1 + STATES], sums[1 + STATES :], usual)
+    share = F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(SHARES))
+    sums = np.zeros((1 + STATES + len(usual), STATES))
+    for number in range(SHARE_ROUNDS):
+        sums = KEPT * sums + counted_by_state(model, texts.where(share == number))
+        if sums.any():
+            model = updated(model, sums[0], sums[1 : 1 + STATES], sums[1 + STATES :], usual)
+    for _ in range(rounds):
+        sums = counted_by_state(model, texts)
+        if sums.any():
+            model = updated(model, sums[0], sums[1 : 1 + STATES], sums[1 + STATES :], usual)
     return model
 
 

@@ -11,8 +11,9 @@ How it is spread out: the reference is indexed in blocks. Every window of words
 has an anchor, the least hash of the four-word runs inside it, and anchors are
 dealt to blocks by their hash. Equal windows have equal anchors and so meet in
 one block, and neighbouring windows mostly share an anchor, so their document
-and place are sent once with 80 bits of hash for each window: enough that no two
-different windows are expected to be taken for equal. A first pass finds the
+and place are sent once with 72 bits of hash for each window: a block holds some
+ten million windows, so that even among a million blocks no two different
+windows are expected to be taken for equal. A first pass finds the
 anchors that hold a notable share of all windows; their windows are dealt one by
 one, so that no block grows with a common phrase. What is repeated within one
 batch of documents is factored there; a passage that a third of all documents
@@ -108,7 +109,7 @@ def index_batch(ids: np.ndarray, words: list[np.ndarray], width: int, blocks: in
     if not len(at):
         return
     prints = hash_runs(hashes, width)[at]
-    checks = hash_runs(mix(hashes), width)[at].astype(np.uint16)
+    checks = hash_runs(mix(hashes), width)[at].astype(np.uint8)
     first = first_places(prints, checks, doc)
 
     columns = []
@@ -147,7 +148,7 @@ def factor_block(index: pa.Table) -> pa.Table:
         doc = np.repeat(joined(index, "docs", np.int64), sizes)
         within = (np.arange(len(doc)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
         place = np.repeat(joined(index, "starts", np.int32), sizes) + within
-        found.append(factors_of(doc, place, first_places(joined(index, "prints", np.uint64), joined(index, "checks", np.uint16), doc)))
+        found.append(factors_of(doc, place, first_places(joined(index, "prints", np.uint64), joined(index, "checks", np.uint8), doc)))
     return pa.table([np.concatenate(column) for column in zip(*found)], schema=FACTOR_SCHEMA)
 
 

@@ -1,8 +1,8 @@
 """Ingesting landing CSV files as they appear in a landing folder.
 
 The file source records every file it has handed out in its checkpoint, so
-each file is ingested once, across restarts too. Every micro-batch is parsed
-like a batch load (header binding, typing, quarantine) and written to
+each file is ingested once, across restarts too. Every micro-batch takes as many
+waiting files as its size allows and is parsed like a batch load (header binding, typing, quarantine) and written to
 ``<source>/batch_id=<n>`` and ``<quarantine>/batch_id=<n>``; a replayed batch
 overwrites its own folders.
 """
@@ -15,19 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starkeep.plans.ingest import split_landing
+from starkeep.plans.ingest import checked_lines, split_landing
 from starkeep.schema import SOURCE_COLUMNS
+from starkeep.session import materialize
+from starkeep.streaming.common import BYTES_PER_TRIGGER
 
 
 def landing_lines_stream(
-    spark: SparkSession, folder: str, name_prefix: str = "", files_per_trigger: int = 1
+    spark: SparkSession, folder: str, name_prefix: str = "", bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
     """(file_name, line_no, line) for files arriving in ``folder``, one whole file per row first.
 
     ``file_name`` is ``name_prefix`` followed by the file's base name.
     """
     files = (
-        spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+        spark.readStream.option("maxBytesPerTrigger", bytes_per_trigger)
         .text(folder, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
@@ -38,7 +40,8 @@ def landing_lines_stream(
 
 
 def ingest_batch(lines: DataFrame, batch_id: int, source_path: str, quarantine_path: str) -> None:
-    good, bad = split_landing(lines)
+    # Parse once: both folders are written from it.
+    good, bad = split_landing(lines, materialize(checked_lines(lines)))
     stamp = dt.datetime.now(dt.timezone.utc)
     good.select("source_file", "line_no", F.lit(stamp).cast("timestamp").alias("loaded_at"), *SOURCE_COLUMNS).write.mode(
         "overwrite"

@@ -7,7 +7,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from starkeep.operators import similar_names
 from starkeep.operators.ordered import running_total_before
 from starkeep.plans import dealers, models
 from starkeep.sources.tables import read_sales
@@ -92,3 +94,14 @@ def test_sets_in_the_sales(spark, medium_dir):
             pairs[pair] += 1
     found = {tuple(r.models): r.baskets for r in models.models_sold_together(spark, medium_dir).collect()}
     assert {s: n for s, n in found.items() if len(s) == 2} == {p: n for p, n in pairs.items() if 200 * n >= len(sold)}
+
+
+def test_sketches_never_part_similar_names(spark):
+    """Two names' sketches differ in no more bits than the names differ in groups, and tell unlike names apart."""
+    names = [f"{a} {b} motors" for a in ("north", "norths", "easterly", "westerly") for b in ("hall", "halls", "yard")]
+    groups = spark.createDataFrame([(n,) for n in names], "name string").select("name", similar_names.character_groups(F.col("name")).alias("groups"))
+    words = [similar_names.sketch_word(F.col("groups"), word) for word in range(similar_names.SKETCH_WORDS)]
+    rows = groups.select("name", "groups", F.array(*words).alias("bits")).collect()
+    for one, other in combinations(rows, 2):
+        apart = sum(((a ^ b) & (2**64 - 1)).bit_count() for a, b in zip(one.bits, other.bits))
+        assert len(set(one.groups) ^ set(other.groups)) / 2 < apart <= len(set(one.groups) ^ set(other.groups))

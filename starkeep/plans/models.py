@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from collections.abc import Iterator
+from itertools import combinations, groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +19,8 @@ from starkeep.sources.tables import read_sales
 
 #: A set of models is frequent from one basket in so many.
 BASKETS_PER_SET = 200
+#: Sets whose baskets a task compares at once.
+SETS_AT_ONCE = 4096
 
 
 def monthly_baskets(sales: DataFrame) -> DataFrame:
@@ -22,21 +29,70 @@ def monthly_baskets(sales: DataFrame) -> DataFrame:
     return sales.select(*keys, "Model_ID").dropna().groupBy(*keys).agg(F.collect_set("Model_ID").alias("items")).select("items")
 
 
+def sets_in_baskets(baskets: DataFrame, items: list[str], sets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of ``sets`` (rows of places in ``items``) that ``least`` baskets or more contain, and in how many each is."""
+    shared = baskets.sparkSession.sparkContext.broadcast((pa.array(items, pa.string()), sets))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items, sets = shared.value
+        found = np.zeros(len(sets), np.int64)
+        for batch in batches:
+            column = batch.column(0)
+            places = pc.index_in(column.flatten(), value_set=items).fill_null(-1).to_numpy()
+            basket = np.repeat(np.arange(len(column)), pc.list_value_length(column).to_numpy())
+            has = np.zeros((len(items), len(column)), bool)
+            has[places[places >= 0], basket[places >= 0]] = True
+            bits = np.packbits(has, axis=1)
+            for first in range(0, len(sets), SETS_AT_ONCE):
+                part = sets[first : first + SETS_AT_ONCE]
+                both = bits[part[:, 0]]
+                for column_of_items in part.T[1:]:
+                    both &= bits[column_of_items]
+                found[first : first + SETS_AT_ONCE] += np.bitwise_count(both).sum(1, dtype=np.int64)
+        used = np.flatnonzero(found)
+        yield pa.record_batch([pa.array(used), pa.array(found[used])], ["number", "baskets"])
+
+    counted = baskets.select("items").mapInArrow(count, "number bigint, baskets bigint")
+    rows = counted.groupBy("number").agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= least).orderBy("number").collect()
+    shared.unpersist()
+    return sets[[row.number for row in rows]], np.array([row.baskets for row in rows], np.int64)
+
+
+def larger_sets(found: np.ndarray) -> np.ndarray:
+    """Sets of one item more, all of whose parts are among the ``found`` ones (sorted rows)."""
+    known = set(map(tuple, found.tolist()))
+    larger = []
+    for _, group in groupby(sorted(known), key=lambda one: one[:-1]):
+        for one, other in combinations(group, 2):
+            joined = (*one, other[-1])
+            if all(part in known for part in combinations(joined, len(one))):
+                larger.append(joined)
+    return np.array(larger, np.int32).reshape(len(larger), found.shape[1] + 1)
+
+
 def frequent_sets(baskets: DataFrame, baskets_per_set: int = BASKETS_PER_SET) -> DataFrame:
-    """(models, baskets, lift) of every set of two or more items in at least one of ``baskets_per_set`` baskets."""
+    """(models, baskets, lift) of every set of two or more items in at least one of ``baskets_per_set`` baskets.
+
+    Sets grow by one item a pass over the baskets, which every task holds as bits, an
+    item a row. A frequent set's parts are all frequent, so only few sets are counted;
+    they and their counts are all that reaches the driver.
+    """
+    spark = baskets.sparkSession
     total = baskets.count()
-    if not total:
-        return baskets.select(F.col("items").alias("models"), F.lit(0).cast("bigint").alias("baskets"), F.lit(0.0).alias("lift"))
     least = -(-total // baskets_per_set)
-    # half a basket less, so that rounding cannot raise the limit
-    found = materialize(FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(baskets).freqItemsets)
-    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("model"), (F.col("freq") / total).alias("share"))
-    several = found.where(F.size("items") > 1).select(F.array_sort("items").alias("models"), F.col("freq").alias("baskets"))
-    # at most one share for each frequent model, found by joining the members of each set
-    expected = several.select("models", F.explode("models").alias("model")).join(single, "model").groupBy("models").agg(
-        F.aggregate(F.sort_array(F.collect_list("share")), F.lit(float(total)), lambda product, share: product * share).alias("expected")
-    )
-    return several.join(expected, "models").select("models", "baskets", (F.col("baskets") / F.col("expected")).alias("lift"))
+    single = baskets.select(F.explode("items").alias("item")).groupBy("item").count().where(F.col("count") >= least).collect()
+    uses = {row["item"]: row["count"] for row in single}
+    items = sorted(uses)
+    share = np.array([uses[item] / total for item in items])
+    rows = []
+    sets = larger_sets(np.arange(len(items), dtype=np.int32)[:, None])
+    while len(sets):
+        sets, found = sets_in_baskets(baskets, items, sets, least)
+        # shares are multiplied in ascending order, so that equal sets get equal lifts
+        expected = np.multiply.reduce(np.c_[np.full(len(sets), float(total)), np.sort(share[sets], axis=1)], axis=1)
+        rows += [([items[i] for i in one], n, lift) for one, n, lift in zip(sets.tolist(), found.tolist(), (found / expected).tolist())]
+        sets = larger_sets(sets)
+    return spark.createDataFrame(rows, "models array<string>, baskets bigint, lift double")
 
 
 def models_sold_together(spark: SparkSession, data_dir: str) -> DataFrame:

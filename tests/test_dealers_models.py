@@ -105,3 +105,9 @@ def test_sketches_never_part_similar_names(spark):
     for one, other in combinations(rows, 2):
         apart = sum(((a ^ b) & (2**64 - 1)).bit_count() for a, b in zip(one.bits, other.bits))
         assert len(set(one.groups) ^ set(other.groups)) / 2 < apart <= len(set(one.groups) ^ set(other.groups))
+
+
+def test_sets_grow_only_from_frequent_parts():
+    found = np.array([(0, 1), (0, 2), (1, 2), (1, 3)], np.int32)
+    assert models.larger_sets(found).tolist() == [[0, 1, 2]]
+    assert models.larger_sets(np.array([(0, 1, 2)], np.int32)).shape == (0, 4)

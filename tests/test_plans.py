@@ -57,3 +57,9 @@ def test_star_join_leaves_silver_in_place(spark, capsys, medium_dir):
     plan = _plan(capsys, facts.star_join_job(spark, medium_dir))
     assert plan.count("BroadcastHashJoin") == 4 and "Exchange hashpartitioning" not in plan
     assert not any(name in plan for name in ("BranchName", "DealerName", "Product_Name"))
+
+
+def test_repeated_keys_shuffle_no_names(spark, small_dir):
+    plan = quality.repeated_fact_keys(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange" in line or "HashAggregate" in line or "SortAggregate" in line]
+    assert moved and not any("DealerName" in line for line in moved)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from starkeep.operators import star
 from starkeep.operators.ranges import range_filter
 from starkeep.plans import dimensions as dims
 from starkeep.plans import facts
@@ -51,3 +52,24 @@ def test_fact_merge_rewrites_overlapping_partitions(spark, odd_dir, keys_per_par
     facts.load_fact(wh, range_filter(silver, "Date_ID", "DT02100", None))
     fact = spark.table(wh.table(facts.FACT_NAME)).select(*FACT_COLUMNS)
     assert_same_rows(fact, odd_dir, facts.COMPOSITE_KEY_UPSERT_SQL)
+
+
+def test_stored_dimensions_are_broadcast_up_to_a_bound(spark, monkeypatch):
+    """Whatever Spark's own limit is, facts are not shuffled for a dimension of bounded size."""
+    fact = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "id string, n int")
+    dim = spark.createDataFrame([("a", 10), ("b", 20)], "id string, key int")
+    wh = Warehouse.scratch(spark, "broadcast-test")
+    wh.publish(dim, "members")
+    stored = spark.table(wh.table("members"))
+    monkeypatch.setattr(star, "BROADCAST_MEMBERS", 2)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        keyed = star.star_join(fact, [(star.broadcast_members(stored), "id", "key")], ["n"])
+        assert "BroadcastHashJoin" in keyed._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, keyed.collect()), key=str) == [(1, 10), (2, 20), (3, None)]
+        monkeypatch.setattr(star, "BROADCAST_MEMBERS", 1)
+        keyed = star.star_join(fact, [(star.broadcast_members(stored), "id", "key")], ["n"])
+        assert "BroadcastHashJoin" not in keyed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

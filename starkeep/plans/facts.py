@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from starkeep.functions.sales import revenue_per_unit
 from starkeep.operators.ranges import range_filter
-from starkeep.operators.star import star_join
+from starkeep.operators.star import broadcast_members, star_join
 from starkeep.operators.upsert import composite_key_upsert
 from starkeep.plans.dimensions import (
     build_dimension,
@@ -82,7 +82,7 @@ def merge_fact(stored: DataFrame, source: DataFrame, check_unique: bool = True)
 
 
 def stored_dimensions(wh: Warehouse) -> dict[str, DataFrame]:
-    return {s.name: wh.read(s.name, dimension_schema(s)) for s in DIMENSIONS}
+    return {s.name: broadcast_members(wh.read(s.name, dimension_schema(s))) for s in DIMENSIONS}
 
 
 def partition_digests(fact: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.functions.sales import revenue_per_unit
+from starkeep.operators.star import broadcast_members
 from starkeep.plans.facts import FACT_NAME
 from starkeep.plans.incremental import Extraction, run_all
 from starkeep.plans.ingest import LOAD_LANDING_CSV_SQL, load_landing
@@ -24,7 +25,7 @@ def described_fact(wh: Warehouse) -> DataFrame:
     """The stored fact by business ids, with the current category and names."""
     out = wh.spark.table(wh.table(FACT_NAME))
     for spec in DIMENSIONS:
-        out = out.join(wh.spark.table(wh.table(spec.name)), spec.surrogate_key, "left")
+        out = out.join(broadcast_members(wh.spark.table(wh.table(spec.name))), spec.surrogate_key, "left")
     names = [name for spec in (DIM_MODEL, DIM_BRANCH, DIM_DEALER) for name in spec.attributes]
     per_unit = revenue_per_unit("Revenue", "Units_Sold").alias("Revenue_Per_Unit")
     return out.select(*BUSINESS_KEYS, *names, "Revenue", "Units_Sold", per_unit)

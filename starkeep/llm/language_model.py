@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -170,7 +170,8 @@ def updated(model: Model, start: np.ndarray, moves: np.ndarray, emit: np.ndarray
 
 def counted_by_state(model: Model, texts: DataFrame) -> np.ndarray:
     """Expected counts of all ``texts``, one column a state: a row of starts, rows of moves, rows of symbols."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    # training needs the symbols, not the words' counts
+    shared = texts.sparkSession.sparkContext.broadcast(replace(model, counts={}))
     names = [f"state_{i}" for i in range(STATES)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,27 +188,39 @@ def counted_by_state(model: Model, texts: DataFrame) -> np.ndarray:
             yield pa.record_batch([pa.array(used), *(pa.array(column) for column in rows[used].T)], ["row", *names])
 
     expected = texts.select("text").mapInArrow(count, ", ".join(["row bigint", *(f"{name} double" for name in names)]))
-    rows = expected.groupBy("row").agg(*(F.sum(name) for name in names)).toPandas().to_numpy()
+    rows = expected.groupBy("row").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
     sums = np.zeros((1 + STATES + len(model.emit), STATES))
-    sums[rows[:, 0].astype(int)] = rows[:, 1:]
-    shared.unpersist()
+    for state, name in enumerate(names):
+        sums[rows["row"].to_numpy(), state] = rows[name].to_numpy()
+    shared.destroy()
     return sums
 
 
+def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """The ``limit`` rows of ``counts`` with most uses, ties by word.
+
+    They are chosen and stored by the executors: collected directly, the best
+    rows of every partition would meet in the driver's memory.
+    """
+    order = (F.desc("uses"), "word")
+    return stored(counts.orderBy(*order).limit(limit), "frequent-words").toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
+
+
 def train(texts: DataFrame, counts: DataFrame, rounds: int = ROUNDS) -> Model:
     """Train on all ``texts`` (columns doc_id and text), whose ``word_counts`` are ``counts``."""
     total, distinct = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("uses"), "word").limit(COUNTED_WORDS).collect()
-    symbols = {bytes(row.word): i for i, row in enumerate(frequent[:SYMBOLS])}
+    frequent = most_frequent(counts, COUNTED_WORDS)
+    words = frequent["word"].to_pylist()
+    symbols = {word: i for i, word in enumerate(words[:SYMBOLS])}
+    uses, endings = (frequent[name].to_numpy()[:SYMBOLS] for name in ("uses", "ending"))
     usual = np.zeros(len(symbols) + ENDINGS)
-    usual[: len(symbols)] = [row.uses for row in frequent[:SYMBOLS]]
+    usual[: len(symbols)] = uses
     shares = np.ones(ENDINGS)
     for row in counts.groupBy("ending").agg(F.sum("uses").alias("uses"), F.count("*").alias("words")).collect():
         usual[len(symbols) + row.ending] = row.uses
         shares[row.ending] += row.uses + row.words
-    for row in frequent[:SYMBOLS]:
-        usual[len(symbols) + row.ending] -= row.uses
-        shares[row.ending] -= row.uses + 1
+    np.subtract.at(usual, len(symbols) + endings, uses)
+    np.subtract.at(shares, endings, uses + 1)
     usual[len(symbols) :] += 1
     usual /= usual.sum()
 
@@ -215,7 +228,7 @@ def train(texts: DataFrame, counts: DataFrame, rounds: int = ROUNDS) -> Model:
     # every state starts from the corpus-wide shares, each word a little likelier in some states than in others
     emit = usual[:, None] * (draw.random((len(usual), STATES)) + 0.5)
     model = Model(
-        symbols, {bytes(row.word): row.uses for row in frequent}, np.log10(shares), total, distinct,
+        symbols, dict(zip(words, frequent["uses"].to_pylist())), np.log10(shares), total, distinct,
         np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.01 / (STATES - 1)) + np.eye(STATES) * (0.99 - 0.01 / (STATES - 1)),
         emit / emit.sum(0),
     )

@@ -21,12 +21,12 @@ a text of its own, so that its memory is bounded; scoring does not.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,23 +41,47 @@ ROUNDS = 2
 SHARES, SHARE_ROUNDS, KEPT = 32, 8, 0.7
 #: Tokens whose forward and backward values are held at once.
 TOKENS_AT_ONCE = 400_000
-#: No word is empty, so the empty string marks the end of a text.
-END = b""
+#: Bytes of text whose tokens are held at once, but for a longer text.
+BYTES_AT_ONCE = 4_000_000
 
 
-def tokens_of(text: str | None) -> list[bytes]:
-    """The words of a text, A-Z lower-cased, and the end mark."""
-    return [*(text or "").encode().lower().split(), END]
+def in_parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in order, in slices of about ``BYTES_AT_ONCE``."""
+    parts = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
+    bounds = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(texts)]
+    return (texts.slice(first, last - first) for first, last in zip(bounds, bounds[1:]) if last > first)
 
 
-def ending_of(word: bytes) -> int:
-    """The group of a rare word, from its last two bytes."""
-    return (word[-1] * 31 + word[-2:][0] * 7) % ENDINGS if word else 0
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Where each text's tokens begin, and the tokens of all texts: words, A-Z lower-cased, and end marks.
+
+    No word is empty, so the empty string marks the end of a text.
+    """
+    # a slice is copied first, because Arrow mixes up texts when it lower-cases one
+    texts = texts.take(pa.array(np.arange(len(texts)))).cast(pa.large_string())
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    # splitting leaves an empty string after a last space, and in an empty text
+    nothing, space = (pa.scalar(mark, pa.large_string()) for mark in ("", " "))
+    ended = pc.if_else(pc.equal(texts, nothing), texts, pc.binary_join_element_wise(texts, nothing, space))
+    tokens = pc.ascii_split_whitespace(ended)
+    lengths = pc.list_value_length(tokens).to_numpy().astype(np.int64)
+    return np.cumsum(lengths) - lengths, tokens.flatten().cast(pa.large_binary())
+
+
+def endings_of(words: pa.Array) -> np.ndarray:
+    """The group of each word when it is rare, from its last two bytes."""
+    _, offsets, letters = words.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
+    lengths, ends = np.diff(bounds), bounds[1:]
+    letters = np.frombuffer(letters or b"\0", np.uint8)
+    last, before = (letters[ends - np.clip(lengths, 1, back)].astype(np.int32) for back in (1, 2))
+    return np.where(lengths > 0, (last * 31 + before * 7) % ENDINGS, 0)
 
 
 @dataclass
 class Model:
-    """``symbols`` and ``counts`` by word; start, transition and emission probabilities; totals."""
+    """``symbols`` and ``counts`` by word, both from the most frequent word on; start, transition and emission
+    probabilities (a row of emissions for each state); totals."""
 
     symbols: dict[bytes, int]
     counts: dict[bytes, int]
@@ -68,39 +92,38 @@ class Model:
     moves: np.ndarray
     emit: np.ndarray
 
-    def encode(self, tokens: list[bytes]) -> np.ndarray:
-        """Symbol numbers: frequent words first, then the groups of the others."""
-        known = self.symbols.get
-        return np.array([symbol if (symbol := known(token)) is not None else len(self.symbols) + ending_of(token) for token in tokens], np.int32)
+    def __post_init__(self) -> None:
+        # emissions are picked from whole rows; from any other layout each pick would copy the table
+        self.emit = np.ascontiguousarray(self.emit)
+
+    def encode(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Symbol numbers, frequent words first, then the groups of the others; and the tokens' ``counts``."""
+        uses = np.array([*self.counts.values(), 0])
+        places = pc.index_in(tokens, value_set=pa.array(list(self.counts), pa.large_binary())).fill_null(len(self.counts)).to_numpy()
+        symbols = places.copy()
+        others = np.flatnonzero(places >= len(self.symbols))
+        symbols[others] = len(self.symbols) + endings_of(tokens.take(pa.array(others)))
+        return symbols, uses[places]
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """(word, ending, uses) over all texts; each task counts before anything is shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-
-        def rows() -> pa.RecordBatch:
-            words = list(counts)
-            return pa.record_batch(
-                [pa.array(words, pa.binary()), pa.array(map(ending_of, words), pa.int32()), pa.array(counts.values(), pa.int64())],
-                ["word", "ending", "uses"],
-            )
-
-        for batch in batches:
-            for text in batch.column(0):
-                counts.update(tokens_of(text.as_py()))
-                if len(counts) > COUNTED_WORDS * 4:
-                    yield rows()
-                    counts.clear()
-        yield rows()
+        for texts in (part for batch in batches for part in in_parts(batch.column(0))):
+            words, uses = pc.value_counts(tokens_of(texts)[1]).flatten()
+            yield pa.record_batch([words.cast(pa.binary()), pa.array(endings_of(words), pa.int32()), uses], ["word", "ending", "uses"])
 
     counted = texts.select("text").mapInArrow(count, "word binary, ending int, uses bigint")
     return counted.groupBy("word", "ending").agg(F.sum("uses").alias("uses"))
 
 
 def by_length(sequences: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Groups of sequences of similar length: their numbers, offsets and joined symbols, longest first."""
+    """Groups of sequences of similar length, longest first: their numbers, where each step begins, and the symbols.
+
+    The symbols stand step by step: the first of every sequence, then the
+    second of every sequence that has one, and so on.
+    """
     order = np.argsort([-len(s) for s in sequences], kind="stable")
     first = size = 0
     for i, number in enumerate(order):
@@ -108,61 +131,57 @@ def by_length(sequences: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndar
         if size >= TOKENS_AT_ONCE or i + 1 == len(order):
             numbers = order[first : i + 1]
             lengths = np.array([len(sequences[n]) for n in numbers])
-            yield numbers, np.r_[0, np.cumsum(lengths)], np.concatenate([sequences[n] for n in numbers])
+            steps = np.arange(size) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            begins = np.r_[0, np.cumsum(np.bincount(steps))]
+            symbols = np.empty(size, np.int64)
+            symbols[begins[steps] + np.repeat(np.arange(len(lengths)), lengths)] = np.concatenate([sequences[n] for n in numbers])
+            yield numbers, begins, symbols
             first, size = i + 1, 0
 
 
-def forward(model: Model, offsets: np.ndarray, symbols: np.ndarray, keep: bool) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
+def forward(model: Model, begins: np.ndarray, symbols: np.ndarray, keep: bool) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
     """Natural log-likelihood of each sequence; with ``keep``, also all scaled values and scales."""
-    lengths = np.diff(offsets)
-    starts = offsets[:-1]
-    likelihood = np.zeros(len(lengths))
-    values = np.empty((len(symbols), STATES)) if keep else None
+    likelihood = np.zeros(begins[1])
+    values = np.empty((STATES, len(symbols))) if keep else None
     scales = np.empty(len(symbols)) if keep else None
-    active = len(lengths)
-    now = np.broadcast_to(model.start, (active, STATES))
-    for step in range(lengths[0]):
-        while lengths[active - 1] <= step:
-            active -= 1
-        at = starts[:active] + step
-        now = (now[:active] @ model.moves if step else now) * model.emit[symbols[at]]
-        scale = now.sum(1)
-        now /= scale[:, None]
+    now = np.broadcast_to(model.start[:, None], (STATES, begins[1]))
+    for step, (first, last) in enumerate(zip(begins[:-1].tolist(), begins[1:].tolist())):
+        active = last - first
+        now = (model.moves.T @ now[:, :active] if step else now) * model.emit.take(symbols[first:last], 1)
+        scale = now.sum(0)
+        now /= scale
         likelihood[:active] += np.log(scale)
         if keep:
-            values[at], scales[at] = now, scale
+            values[:, first:last], scales[first:last] = now, scale
     return likelihood, values, scales
 
 
 def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Expected starts, moves and emissions of the sequences (the E step)."""
     start, moves, emit = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros_like(model.emit)
-    for _, offsets, symbols in by_length(sequences):
-        _, values, scales = forward(model, offsets, symbols, keep=True)
-        lengths, starts = np.diff(offsets), offsets[:-1]
-        later = np.ones((len(lengths), STATES))
-        active = 0
-        for step in range(lengths[0] - 1, -1, -1):
-            while active < len(lengths) and lengths[active] > step:
-                active += 1
-            at = starts[:active] + step
+    for _, begins, symbols in by_length(sequences):
+        _, values, scales = forward(model, begins, symbols, keep=True)
+        later = np.ones((STATES, begins[1]))
+        bounds = begins.tolist()
+        for step in range(len(bounds) - 2, -1, -1):
+            first, last = bounds[step : step + 2]
+            active = last - first
             if step:
-                ahead = model.emit[symbols[at]] * later[:active] / scales[at][:, None]
-                moves += values[at - 1].T @ ahead
-                before = ahead @ model.moves.T
-            values[at] *= later[:active]
+                ahead = model.emit.take(symbols[first:last], 1) * later[:, :active] / scales[first:last]
+                moves += values[:, bounds[step - 1] : bounds[step - 1] + active] @ ahead.T
+            values[:, first:last] *= later[:, :active]
             if step:
-                later[:active] = before
-        start += values[starts].sum(0)
+                later[:, :active] = model.moves @ ahead
+        start += values[:, : begins[1]].sum(1)
         for state in range(STATES):
-            emit[:, state] += np.bincount(symbols, values[:, state], len(emit))
+            emit[state] += np.bincount(symbols, values[state], emit.shape[1])
     return start, moves * model.moves, emit
 
 
 def updated(model: Model, start: np.ndarray, moves: np.ndarray, emit: np.ndarray, usual: np.ndarray) -> Model:
     """The M step; ``usual``, the corpus-wide symbol shares, smooths every state's emissions."""
     weight = 0.002 * emit.sum() / STATES + 1
-    emit = (emit + weight * usual[:, None]) / (emit.sum(0) + weight)
+    emit = (emit + weight * usual) / (emit.sum(1, keepdims=True) + weight)
     moves = (moves + 0.1) / (moves + 0.1).sum(1, keepdims=True)
     start = (start + 0.1) / (start + 0.1).sum()
     return Model(model.symbols, model.counts, model.log_shares, model.total, model.distinct, start, moves, emit)
@@ -170,26 +189,28 @@ def updated(model: Model, start: np.ndarray, moves: np.ndarray, emit: np.ndarray
 
 def counted_by_state(model: Model, texts: DataFrame) -> np.ndarray:
     """Expected counts of all ``texts``, one column a state: a row of starts, rows of moves, rows of symbols."""
-    # training needs the symbols, not the words' counts
-    shared = texts.sparkSession.sparkContext.broadcast(replace(model, counts={}))
+    shared = texts.sparkSession.sparkContext.broadcast(model)
     names = [f"state_{i}" for i in range(STATES)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         sums = None
         for batch in batches:
-            sequences = [model.encode(tokens_of(text.as_py())) for text in batch.column(0)]
+            sequences = []
+            for part in in_parts(batch.column(0)):
+                starts, tokens = tokens_of(part)
+                sequences += np.split(model.encode(tokens)[0], starts)[1:]
             pieces = [sequence[i : i + TOKENS_AT_ONCE] for sequence in sequences for i in range(0, len(sequence), TOKENS_AT_ONCE)]
-            part = expected_counts(model, pieces)
-            sums = part if sums is None else tuple(a + b for a, b in zip(sums, part))
+            found = expected_counts(model, pieces)
+            sums = found if sums is None else tuple(a + b for a, b in zip(sums, found))
         if sums is not None:
-            rows = np.concatenate([sums[0][None], sums[1], sums[2]])
+            rows = np.concatenate([sums[0][None], sums[1], sums[2].T])
             used = np.flatnonzero(rows.any(1))
             yield pa.record_batch([pa.array(used), *(pa.array(column) for column in rows[used].T)], ["row", *names])
 
     expected = texts.select("text").mapInArrow(count, ", ".join(["row bigint", *(f"{name} double" for name in names)]))
     rows = expected.groupBy("row").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    sums = np.zeros((1 + STATES + len(model.emit), STATES))
+    sums = np.zeros((1 + STATES + model.emit.shape[1], STATES))
     for state, name in enumerate(names):
         sums[rows["row"].to_numpy(), state] = rows[name].to_numpy()
     shared.destroy()
@@ -226,22 +247,22 @@ def train(texts: DataFrame, counts: DataFrame, rounds: int = ROUNDS) -> Model:
 
     draw = np.random.default_rng(11)
     # every state starts from the corpus-wide shares, each word a little likelier in some states than in others
-    emit = usual[:, None] * (draw.random((len(usual), STATES)) + 0.5)
+    emit = usual * (draw.random((len(usual), STATES)).T + 0.5)
     model = Model(
         symbols, dict(zip(words, frequent["uses"].to_pylist())), np.log10(shares), total, distinct,
         np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.01 / (STATES - 1)) + np.eye(STATES) * (0.99 - 0.01 / (STATES - 1)),
-        emit / emit.sum(0),
+        emit / emit.sum(1, keepdims=True),
     )
     share = F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(SHARES))
     sums = np.zeros((1 + STATES + len(usual), STATES))
     for number in range(SHARE_ROUNDS):
         sums = KEPT * sums + counted_by_state(model, texts.where(share == number))
         if sums.any():
-            model = updated(model, sums[0], sums[1 : 1 + STATES], sums[1 + STATES :], usual)
+            model = updated(model, sums[0], sums[1 : 1 + STATES], sums[1 + STATES :].T, usual)
     for _ in range(rounds):
         sums = counted_by_state(model, texts)
         if sums.any():
-            model = updated(model, sums[0], sums[1 : 1 + STATES], sums[1 + STATES :], usual)
+            model = updated(model, sums[0], sums[1 : 1 + STATES], sums[1 + STATES :].T, usual)
     return model
 
 
@@ -258,29 +279,43 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     model = train(training, counts)
     shared = documents.sparkSession.sparkContext.broadcast(model)
     kind = "struct<n_tokens:bigint,n_known:bigint,base:double,score:double,rare:array<binary>>"
+    names = ["n_tokens", "n_known", "base", "score", "rare"]
 
     @F.arrow_udf(kind)
     def measure(texts: pa.Array) -> pa.Array:
         model = shared.value
         new = np.log10(model.total + model.distinct + 1)
-        count_of, symbol_of = model.counts.get, model.symbols
-        rows, sequences = [], []
-        for text in texts:
-            tokens = tokens_of(text.as_py())
-            uses = np.array([count_of(token, 0) for token in tokens])
-            sequence = model.encode(tokens)
-            grouped = sequence[sequence >= len(symbol_of)] - len(symbol_of)
+        sequences, rows = [], []
+        for part in in_parts(texts):
+            starts, tokens = tokens_of(part)
+            symbols, uses = model.encode(tokens)
+            sequences += np.split(symbols, starts)[1:]
             found = np.log10(uses + 1)
-            within = found[sequence >= len(symbol_of)].sum() - model.log_shares[grouped].sum()
-            rare = [tokens[i] for i in np.flatnonzero(uses == 0).tolist()]
-            rows.append([len(tokens), int((uses > 0).sum()), found.sum() - len(tokens) * new, within, rare])
-            sequences.append(sequence)
-        for numbers, offsets, symbols in by_length(sequences):
-            for number, likelihood in zip(numbers, forward(model, offsets, symbols, keep=False)[0]):
-                rows[number][3] += likelihood / np.log(10)
-        types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
-        columns = [pa.array([row[i] for row in rows], of) for i, of in enumerate(types)]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "base", "score", "rare"])
+            # a word of a group has its share of the group's probability
+            groups = symbols - len(model.symbols)
+            within = np.where(groups >= 0, found - model.log_shares[np.maximum(groups, 0)], 0)
+            n_tokens, n_rare = np.diff(starts, append=len(tokens)), np.add.reduceat(uses == 0, starts, dtype=np.int64)
+            rare = tokens.filter(pa.array(uses == 0)).cast(pa.binary())
+            rows.append(
+                pa.record_batch(
+                    [
+                        pa.array(n_tokens),
+                        pa.array(n_tokens - n_rare),
+                        pa.array(np.add.reduceat(found, starts) - n_tokens * new),
+                        pa.array(np.add.reduceat(within, starts)),
+                        pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n_rare)], pa.int32()), rare),
+                    ],
+                    names,
+                )
+            )
+        if not rows:
+            return pa.array([], pa.struct(list(zip(names, (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))))))
+        columns = pa.Table.from_batches(rows).combine_chunks()
+        score = columns["score"].to_numpy().copy()
+        for numbers, begins, symbols in by_length(sequences):
+            score[numbers] += forward(model, begins, symbols, keep=False)[0] / np.log(10)
+        columns = columns.set_column(names.index("score"), "score", pa.array(score))
+        return columns.to_struct_array().combine_chunks()
 
     measured = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", measure("text").alias("m"))
     measured = stored(measured.select("row", "doc_id", "held_out", "m.*"), "measured-texts")
